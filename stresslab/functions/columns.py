@@ -81,3 +81,11 @@ def sum_present(cols: list[Column]) -> Column:
     for c in cols:
         total = total + F.coalesce(nan_to_null(c).cast("double"), F.lit(0.0))
     return total
+
+
+def zero_non_finite_sql(name: str) -> str:
+    """SQL form of :func:`zero_non_finite` for one column, aliased to its name."""
+    quoted = "`" + name.replace("`", "``") + "`"
+    value = f"CAST({quoted} AS DOUBLE)"
+    return (f"CASE WHEN {value} IS NULL OR isnan({value}) OR abs({value}) = double('inf') THEN 0D "
+            f"ELSE {value} END AS {quoted}")

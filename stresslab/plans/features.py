@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stresslab import layout
-from stresslab.functions.columns import zero_non_finite
+from stresslab.functions.columns import zero_non_finite_sql
+from stresslab.functions.trend import q
 from stresslab.operators import features as FE
 from stresslab.operators.families import family_table
+from stresslab.operators.prep import UNKNOWN as P_UNKNOWN
 from stresslab.operators.prep import fill_categorical
 from stresslab.operators.profile import numeric_quality
 from stresslab.plans.common import all_snapshots, snapshots
@@ -53,9 +55,17 @@ def clean_features(wide: DataFrame, categorical: list[str] = layout.CATEGORICAL)
 
     The id and label are copied.
     """
-    filled = fill_categorical(wide, categorical)
-    keep = {layout.ID, layout.LABEL, *categorical}
-    return filled.select(*[F.col(c) if c in keep else zero_non_finite(c).alias(c) for c in filled.columns])
+    keep = {layout.ID, layout.LABEL}
+    cats = set(categorical)
+    exprs = []
+    for c in wide.columns:
+        if c in cats:
+            exprs.append(f"coalesce(CAST({q(c)} AS STRING), '{P_UNKNOWN}') AS {q(c)}")
+        elif c in keep:
+            exprs.append(q(c))
+        else:
+            exprs.append(zero_non_finite_sql(c))
+    return wide.selectExpr(*exprs)
 
 
 def clean_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
