@@ -116,18 +116,21 @@ def _loss(y: str, margin: str) -> F.Column:
 
 
 def _evaluate_batch(model: BoostedModel, data: DataFrame, trees: list, start_margin: str, with_auc: bool) -> list[dict]:
-    """Metrics of the prefix models after each tree of a batch: one pass with chained tree outputs."""
+    """Metrics of the prefix models after each tree of a batch, in one pass over the rows.
+
+    Each tree adds its output column; the prefix margins are running sums over the
+    array of outputs (``aggregate`` over a slice), which keeps the generated code
+    linear in the batch size.
+    """
     staged = data
-    rate = model.config.learning_rate
-    running = F.col(start_margin)
-    margins = []
     for j, tree in enumerate(trees):
-        t = tree.copy()
-        t = t.setFeaturesCol("features").setPredictionCol(f"__t{j}")
-        staged = t.transform(staged)
-        running = running + F.lit(rate) * F.col(f"__t{j}")
-        margins.append(running)
-    staged = staged.select("y", F.posexplode(F.array(*margins)).alias("step", "m"))
+        staged = tree.copy().setFeaturesCol("features").setPredictionCol(f"__t{j}").transform(staged)
+    outputs = F.array(*[F.col(f"__t{j}") for j in range(len(trees))])
+    rate = F.lit(float(model.config.learning_rate))
+    margins = F.transform(outputs, lambda _x, i: F.aggregate(F.slice(outputs, 1, i + 1), F.col(start_margin),
+                                                              lambda acc, t: acc + rate * t))
+    staged = staged.select("y", F.posexplode(margins).alias("step", "m"))
+    staged = cut_lineage(staged)
     loss = staged.groupBy("step").agg(F.avg(_loss("y", "m")).alias("logloss"))
     rows = {r["step"]: {"logloss": r["logloss"]} for r in loss.collect()}
     if with_auc:

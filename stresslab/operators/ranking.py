@@ -115,34 +115,37 @@ def approx_percentile_rank(df: DataFrame, score: str, out: str | None = None, gr
                            relative_error: float = 0.0005) -> DataFrame:
     """Percentile ranks from a quantile sketch, for tables too large for an exact rank.
 
-    The sketch gives ``grid - 1`` cut points with rank error ``relative_error``; a
-    value's rank is read off the cut points below and equal to it, so equal scores
-    get equal ranks and the estimate never decreases with the score. The error
-    is about ``1 / grid + relative_error``.
+    The sketch gives ``grid - 1`` cut points at ranks i / grid (within
+    ``relative_error``). A value with L rows below it and c ties has percentile
+    rank (L + c / 2 + 1 / 2) / n; L / n and c / n are read off the cut points below
+    and equal to it, so equal scores get equal ranks and the estimate never
+    decreases with the score. The error is about ``1 / grid + relative_error``.
     """
     out = out or f"pr_{score}"
     probs = [i / grid for i in range(1, grid)]
-    cuts = [c for c in df.approxQuantile(score, probs, relative_error) if c is not None and not math.isnan(c)]
+    present = df.filter(F.col(score).isNotNull())
+    cuts = [c for c in present.approxQuantile(score, probs, relative_error) if c is not None and not math.isnan(c)]
     spark = df.sparkSession
     if not cuts:
         return df.withColumn(out, F.lit(None).cast("double"))
+    n = present.count()
     distinct = sorted(set(cuts))
-    below, rows = 0, []
     multiplicity = {c: 0 for c in distinct}
     for c in cuts:
         multiplicity[c] += 1
+    below, rows = 0, [(0.0, float("-inf"), 0.0, 0.0)]
     for j, c in enumerate(distinct):
         rows.append((float(j + 1), float(c), float(below), float(multiplicity[c])))
         below += multiplicity[c]
-    rows.append((0.0, float("-inf"), 0.0, 0.0))
     table = spark.createDataFrame(rows, "__bucket double, __cut double, __below double, __eq double")
     splits = [float("-inf")] + distinct + [float("inf")]
     staged = df.withColumn("__x", F.col(score).cast("double"))
     staged = Bucketizer(splits=splits, inputCol="__x", outputCol="__bucket", handleInvalid="keep").transform(staged)
     staged = staged.join(F.broadcast(table), "__bucket", "left")
-    est = (F.when(F.col("__x") == F.col("__cut"), F.col("__below") + F.col("__eq") / 2.0)
-           .otherwise(F.col("__below") + F.col("__eq")) + 0.5) / float(grid)
-    return staged.select(*df.columns, F.when(F.col(score).isNotNull(), F.least(est, F.lit(1.0))).alias(out))
+    share = (F.when(F.col("__x") == F.col("__cut"), F.col("__below") + F.col("__eq") / 2.0)
+             .otherwise(F.col("__below") + F.col("__eq") + 0.5)) / float(grid)
+    est = F.least(share + F.lit(0.5 / n), F.lit(1.0))
+    return staged.select(*df.columns, F.when(F.col(score).isNotNull(), est).alias(out))
 
 
 def hash_order(id_col: str, seed: int) -> F.Column:

@@ -104,3 +104,39 @@ def engineered_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     quality = numeric_quality(long)
     order = spark.createDataFrame([(c, i) for i, c in enumerate(numeric)], "feature string, position int")
     return F.broadcast(order).join(quality, "feature").orderBy("position").drop("position")
+
+
+# Reference SQL (DuckDB) stating what the flow queries return, for tests.
+def _num(c: str) -> str:
+    return f"CASE WHEN isnan(CAST({q(c)} AS DOUBLE)) THEN NULL ELSE CAST({q(c)} AS DOUBLE) END"
+
+
+def _flow_sql(k: int, measure: str) -> tuple[str, str]:
+    ins = " + ".join(f"coalesce({_num(f'm{k}_{c}_{measure}')}, 0)" for c in layout.INFLOW_CHANNELS)
+    outs = " + ".join(f"coalesce({_num(f'm{k}_{c}_{measure}')}, 0)" for c in layout.OUTFLOW_CHANNELS)
+    return f"(({ins}) - ({outs}))", f"(({ins}) / (abs({outs}) + 1))"
+
+
+_SNAPSHOTS_SQL = f"SELECT * FROM train_snapshots UNION ALL BY NAME SELECT * FROM test_snapshots"
+_FLOW_COLUMNS = []
+for _k in layout.PERIODS:
+    _nv, _rv = _flow_sql(_k, "total_value")
+    _nc, _rc = _flow_sql(_k, "volume")
+    _FLOW_COLUMNS += [(f"m{_k}_net_total_value", _nv), (f"m{_k}_inflow_to_outflow_value_ratio", _rv),
+                      (f"m{_k}_net_volume", _nc), (f"m{_k}_inflow_to_outflow_volume_ratio", _rc)]
+
+FLOW_FEATURES_SQL = (f"SELECT ID, {', '.join(f'{e} AS {n}' for n, e in _FLOW_COLUMNS)} FROM ({_SNAPSHOTS_SQL})")
+
+NET_FLOW_DECLINERS_SQL = f"""
+WITH flows AS ({FLOW_FEATURES_SQL}),
+gaps AS (
+  SELECT ID, (m1_net_total_value + m2_net_total_value + m3_net_total_value) / 3 AS recent3_mean,
+         (m4_net_total_value + m5_net_total_value + m6_net_total_value) / 3 AS old3_mean FROM flows)
+SELECT ID, recent3_mean, old3_mean, recent3_mean - old3_mean AS recent_old_gap,
+       CAST(row_number() OVER (ORDER BY recent3_mean - old3_mean, ID) AS INTEGER) AS position
+FROM gaps WHERE recent3_mean - old3_mean IS NOT NULL
+ORDER BY recent_old_gap, ID LIMIT 20
+"""
+
+FILLED_CATEGORIES_SQL = (f"SELECT ID, {', '.join(f'coalesce({c}, {chr(39)}Unknown{chr(39)}) AS {c}' for c in layout.CATEGORICAL)} "
+                         f"FROM ({_SNAPSHOTS_SQL})")

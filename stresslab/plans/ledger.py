@@ -107,3 +107,67 @@ def build_snapshots_from_ledger(spark: SparkSession, data_dir: str) -> DataFrame
     path = build_snapshots_job(spark, data_dir, scratch_path(spark, "built-snapshots"))
     wide = spark.read.parquet(path)
     return to_long(wide, layout.ID, layout.CATEGORICAL)
+
+
+# Reference SQL (DuckDB) stating what the ledger queries return, for tests.
+_CHANNEL_LIST = ", ".join(f"'{c}'" for c in layout.CHANNEL_NAMES)
+_PERIOD = (f"CAST(({layout.SNAPSHOT_DATE.year * 12 + layout.SNAPSHOT_DATE.month}) - "
+           "(year(txn_ts) * 12 + month(txn_ts)) AS INTEGER)")
+_USABLE = (f"customer_id IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount) AND NOT isinf(amount) "
+           f"AND amount > 0 AND lower(trim(channel)) IN ({_CHANNEL_LIST})")
+
+QUARANTINE_COUNTS_SQL = f"""
+WITH classified AS (
+  SELECT txn_id,
+         CASE WHEN customer_id IS NULL THEN 'no_customer'
+              WHEN amount IS NULL OR isnan(amount) OR isinf(amount) OR amount <= 0 THEN 'bad_amount'
+              WHEN lower(trim(channel)) NOT IN ({_CHANNEL_LIST}) THEN 'other_channel' END AS reason
+  FROM txn_ledger),
+per_txn AS (SELECT txn_id, count(*) AS copies, min(reason) AS reason FROM classified GROUP BY txn_id),
+counted AS (
+  SELECT coalesce(reason, 'kept') AS reason,
+         CASE WHEN reason IS NULL THEN count(*) ELSE sum(copies) END AS rows, count(*) AS txn_ids
+  FROM per_txn GROUP BY reason
+  UNION ALL
+  SELECT 'duplicate', sum(copies - 1), count(*) FILTER (WHERE copies > 1) FROM per_txn)
+SELECT r.reason, CAST(coalesce(c.rows, 0) AS BIGINT) AS rows, CAST(coalesce(c.txn_ids, 0) AS BIGINT) AS txn_ids
+FROM (VALUES ('no_customer'), ('bad_amount'), ('other_channel'), ('duplicate'), ('kept')) r(reason)
+LEFT JOIN counted c USING (reason)
+"""
+
+CHANNEL_ROLLUP_SQL = f"""
+WITH kept AS (
+  SELECT DISTINCT txn_id, customer_id, lower(trim(channel)) AS channel, amount, counterparty_id, {_PERIOD} AS month_idx
+  FROM txn_ledger WHERE {_USABLE})
+SELECT customer_id, month_idx, channel, count(*) AS volume, sum(amount) AS total_value,
+       max(amount) AS highest_amount, count(DISTINCT counterparty_id) AS counterparties
+FROM kept WHERE month_idx BETWEEN 1 AND 6
+GROUP BY customer_id, month_idx, channel
+"""
+
+_ACTIVITY_START = layout.SNAPSHOT_DATE.toordinal() - layout.ACTIVITY_DAYS
+ACTIVITY_RATE_SQL = f"""
+SELECT p.customer_id, CAST(coalesce(a.days, 0) AS INTEGER) AS active_days,
+       coalesce(a.days, 0) / {float(layout.ACTIVITY_DAYS)} AS x_90_d_activity_rate
+FROM customer_profiles p LEFT JOIN (
+  SELECT customer_id, count(DISTINCT CAST(txn_ts AS DATE)) AS days FROM txn_ledger
+  WHERE customer_id IS NOT NULL
+    AND CAST(txn_ts AS DATE) >= DATE '{layout.SNAPSHOT_DATE.fromordinal(_ACTIVITY_START).isoformat()}'
+    AND CAST(txn_ts AS DATE) < DATE '{layout.SNAPSHOT_DATE.isoformat()}'
+  GROUP BY customer_id) a USING (customer_id)
+"""
+
+CURRENT_BALANCES_SQL = """
+SELECT customer_id, balance_date, balance, recorded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, balance_date ORDER BY recorded_at DESC) AS rn
+  FROM daily_balances) WHERE rn = 1
+"""
+
+_BAL_PERIOD = (f"CAST(({layout.SNAPSHOT_DATE.year * 12 + layout.SNAPSHOT_DATE.month}) - "
+               "(year(balance_date) * 12 + month(balance_date)) AS INTEGER)")
+DAILY_AVERAGE_BALANCE_SQL = f"""
+WITH cur AS ({CURRENT_BALANCES_SQL}),
+dated AS (SELECT customer_id, balance, {_BAL_PERIOD} AS k FROM cur WHERE balance IS NOT NULL)
+SELECT customer_id, {", ".join(f"avg(balance) FILTER (WHERE k = {k}) AS m{k}_daily_avg_bal" for k in layout.PERIODS)}
+FROM dated WHERE k BETWEEN 1 AND 6 GROUP BY customer_id
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stresslab import layout
 from stresslab.operators import prep as P
 from stresslab.operators.features import to_long, union_snapshots
+from stresslab.functions.trend import q
 from stresslab.operators.profile import missing_by_column
 from stresslab.plans.common import all_snapshots, numeric_features, snapshots, stored
 
@@ -138,3 +139,60 @@ def score_template(spark: SparkSession, data_dir: str, default: float = 0.5) ->
 def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _ = snapshots(spark, data_dir)
     return missing_by_column(train)
+
+
+# Reference SQL (DuckDB) stating what the preparation queries return, for tests.
+def _finite(c: str) -> str:
+    v = f"CAST({q(c)} AS DOUBLE)"
+    return f"CASE WHEN {v} IS NULL OR isnan({v}) OR isinf({v}) THEN NULL ELSE {v} END"
+
+
+_NUMERIC = [c for c in layout.snapshot_feature_columns() if c not in layout.CATEGORICAL]
+EXACT_MEDIANS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (SELECT median({_finite(c)}) FROM train_snapshots) AS median, "
+    f"(SELECT CAST(count(*) FILTER (WHERE {_finite(c)} IS NULL) AS BIGINT) FROM train_snapshots) AS miss_train, "
+    f"(SELECT CAST(count(*) FILTER (WHERE {_finite(c)} IS NULL) AS BIGINT) FROM test_snapshots) AS miss_test"
+    for c in _NUMERIC)
+TRAIN_MEDIANS_SQL = (f"SELECT column_name, median, CASE WHEN median IS NULL THEN 0 ELSE miss_train END AS filled_train, "
+                     f"CASE WHEN median IS NULL THEN 0 ELSE miss_test END AS filled_test FROM ({EXACT_MEDIANS_SQL})")
+
+CLASS_WEIGHTS_SQL = f"""
+SELECT CAST({layout.LABEL} AS INTEGER) AS label, count(*) AS rows,
+       (SELECT count(*) FROM train_snapshots) / (2.0 * count(*)) AS weight
+FROM train_snapshots GROUP BY 1
+"""
+
+_SNAPSHOT_UNION = "SELECT * FROM train_snapshots UNION ALL BY NAME SELECT * FROM test_snapshots"
+_LEVELS = " UNION ALL ".join(
+    f"SELECT DISTINCT '{c}' AS column_name, coalesce({c}, 'Unknown') AS level FROM train_snapshots"
+    for c in layout.CATEGORICAL)
+ORDINAL_CODES_SQL = f"""
+WITH levels AS (
+  SELECT column_name, level, CAST(row_number() OVER (PARTITION BY column_name ORDER BY level) - 1 AS INTEGER) AS code
+  FROM ({_LEVELS})),
+counts AS (SELECT column_name, CAST(count(*) AS INTEGER) AS n FROM levels GROUP BY column_name)
+SELECT ID, {", ".join(
+    f"coalesce((SELECT code FROM levels l WHERE l.column_name = '{c}' AND l.level = coalesce(s.{c}, 'Unknown')), "
+    f"(SELECT n FROM counts WHERE column_name = '{c}')) AS {c}" for c in layout.CATEGORICAL)}
+FROM ({_SNAPSHOT_UNION}) s
+"""
+
+_DUMMY_LEVELS = " UNION ALL ".join(
+    f"SELECT DISTINCT '{c}' AS column_name, {c} AS level FROM train_snapshots WHERE {c} IS NOT NULL"
+    for c in layout.CATEGORICAL)
+_CELLS = " UNION ALL ".join(f"SELECT ID, '{c}' AS column_name, {c} AS value FROM ({_SNAPSHOT_UNION})"
+                            for c in layout.CATEGORICAL)
+ONE_HOT_SQL = f"""
+WITH levels AS (
+  SELECT column_name, level, row_number() OVER (PARTITION BY column_name ORDER BY level) AS r FROM ({_DUMMY_LEVELS})),
+cells AS ({_CELLS})
+SELECT c.ID, l.column_name || '_' || l.level AS dummy, CAST(coalesce(c.value = l.level, false) AS INTEGER) AS value
+FROM cells c JOIN levels l ON c.column_name = l.column_name AND l.r > 1
+"""
+
+UNSEEN_LEVELS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS level, count(*) AS test_rows FROM test_snapshots "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {c} FROM train_snapshots WHERE {c} IS NOT NULL) GROUP BY {c}"
+    for c in layout.CATEGORICAL)
+
+SCORE_TEMPLATE_SQL = "SELECT ID, 0.5::DOUBLE AS TargetLogLoss, 0.5::DOUBLE AS TargetRAUC FROM test_snapshots"

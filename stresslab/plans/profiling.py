@@ -55,3 +55,31 @@ def validate_snapshot_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = stored(spark, data_dir, "train_snapshots"), stored(spark, data_dir, "test_snapshots")
     return PR.validate_schema(train, "train_snapshots", declared, strict=True).unionByName(
         PR.validate_schema(test, "test_snapshots", declared, strict=True))
+
+
+# Reference SQL (DuckDB) stating what the profile queries return, for tests.
+_TEXT = {layout.ID, *layout.CATEGORICAL}
+_TRAIN_COLUMNS = [layout.ID, *layout.snapshot_feature_columns(), layout.LABEL]
+
+
+def _missing(c: str) -> str:
+    if c in _TEXT:
+        return f"{c} IS NULL"
+    return f"({c} IS NULL OR isnan(CAST({c} AS DOUBLE)))"
+
+
+CLASS_COUNTS_SQL = f"SELECT CAST({layout.LABEL} AS INTEGER) AS label, count(*) AS rows FROM train_snapshots GROUP BY 1"
+
+TOP_MISSING_SQL = f"""
+WITH counts AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_missing(c)}) AS missing FROM train_snapshots"
+    for c in _TRAIN_COLUMNS)})
+SELECT column_name, missing, CAST(row_number() OVER (ORDER BY missing DESC, column_name) AS INTEGER) AS position
+FROM counts WHERE missing > 0 ORDER BY missing DESC, column_name LIMIT 20
+"""
+
+_FEATURES = layout.snapshot_feature_columns()
+MISSING_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) * {len(_FEATURES)} AS BIGINT) AS feature_cells, "
+    f"CAST(sum({' + '.join(f'CAST({_missing(c)} AS BIGINT)' for c in _FEATURES)}) AS BIGINT) AS missing_cells FROM {t}"
+    for t in ("train_snapshots", "test_snapshots"))
