@@ -97,9 +97,33 @@ def period_index(ts: str | Column, snapshot_date: dt.date = layout.SNAPSHOT_DATE
     return F.when(k.between(1, len(layout.PERIODS)), k)
 
 
+def period_bounds(snapshot_date: dt.date = layout.SNAPSHOT_DATE) -> tuple[dt.date, dt.date]:
+    """First day of the oldest period and first day of the snapshot month."""
+    months = snapshot_date.year * 12 + snapshot_date.month - 1 - len(layout.PERIODS)
+    return dt.date(months // 12, months % 12 + 1, 1), dt.date(snapshot_date.year, snapshot_date.month, 1)
+
+
+def in_periods(c: str, snapshot_date: dt.date = layout.SNAPSHOT_DATE, wall_clock: bool = False) -> Column:
+    """A range predicate on a date or wall-clock timestamp column that Parquet scans can push down."""
+    start, end = period_bounds(snapshot_date)
+    if wall_clock:
+        lo = F.expr(f"TIMESTAMP_NTZ '{start.isoformat()} 00:00:00'")
+        hi = F.expr(f"TIMESTAMP_NTZ '{end.isoformat()} 00:00:00'")
+    else:
+        lo, hi = F.lit(start), F.lit(end)
+    return (F.col(c) >= lo) & (F.col(c) < hi)
+
+
 def kept_period_rows(ledger: DataFrame, snapshot_date: dt.date = layout.SNAPSHOT_DATE) -> DataFrame:
-    """Usable, deduplicated ledger rows inside the six periods, with ``month_idx``."""
+    """Usable, deduplicated ledger rows inside the six periods, with ``month_idx``.
+
+    The plain predicates (customer present, positive amount, time range) reach the
+    Parquet scan; the full quarantine rule is applied after.
+    """
     cols = ledger.select("txn_id", "customer_id", "channel", "amount", "counterparty_id", "txn_ts")
+    wall_clock = cols.schema["txn_ts"].dataType.simpleString() == "timestamp_ntz"
+    cols = cols.filter(F.col("customer_id").isNotNull() & (F.col("amount") > 0) &
+                       in_periods("txn_ts", snapshot_date, wall_clock))
     kept = cols.filter(quarantine_reason().isNull()).withColumn("month_idx", period_index("txn_ts", snapshot_date))
     kept = kept.filter(F.col("month_idx").isNotNull()).withColumn("channel", normalized_channel())
     return kept.dropDuplicates(["txn_id"])
@@ -172,7 +196,7 @@ def daily_average_balance(balances: DataFrame, snapshot_date: dt.date = layout.S
 
     Customers without any non-NULL current balance in the six periods are left out.
     """
-    current = restated_balances(balances)
+    current = restated_balances(balances.filter(in_periods("balance_date", snapshot_date)))
     current = current.withColumn("month_idx", period_index("balance_date", snapshot_date))
     current = current.filter(F.col("month_idx").isNotNull() & F.col("balance").isNotNull())
     aggs = [F.avg(F.when(F.col("month_idx") == k, F.col("balance"))).alias(f"m{k}_daily_avg_bal") for k in layout.PERIODS]
