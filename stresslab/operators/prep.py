@@ -154,17 +154,26 @@ def category_levels(train: DataFrame, cols: list[str], fill: str | None = None)
 
 
 def ordinal_encode(df: DataFrame, levels: DataFrame, cols: list[str], id_col: str = layout.ID,
-                   fill: str = UNKNOWN) -> DataFrame:
-    """Integer codes per column; a value that is not a train level gets the number of levels."""
-    counts = levels.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_levels"))
-    lookup = levels.join(counts, "column_name")
-    lk = F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup
-    entries = [F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(fill)).alias("level")) for c in cols]
-    long = df.select(id_col, F.inline(F.array(*entries)))
-    coded = long.join(lk.select("column_name", "level", "code"), ["column_name", "level"], "left")
-    coded = coded.join(F.broadcast(counts), "column_name", "left")
-    coded = coded.select(id_col, "column_name", F.coalesce("code", "n_levels", F.lit(0)).cast("int").alias("code"))
-    return coded.groupBy(id_col).pivot("column_name", cols).agg(F.first("code")).select(id_col, *cols)
+                   fill: str = UNKNOWN, keep: list[str] | None = None, suffix: str = "") -> DataFrame:
+    """Integer codes per column; a value that is not a train level gets the number of levels.
+
+    One broadcast lookup per column (levels are few and their count is checked), so
+    the table itself is never shuffled.
+    """
+    counts = {r["column_name"]: r["n"] for r in levels.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    out = df
+    for c in cols:
+        lookup = levels.filter(F.col("column_name") == F.lit(c)).select(F.col("level").alias("__lvl"),
+                                                                         F.col("code").alias("__code"))
+        if counts.get(c, 0) <= BROADCAST_ROWS:
+            lookup = F.broadcast(lookup)
+        out = out.join(lookup, F.coalesce(F.col(c), F.lit(fill)) == F.col("__lvl"), "left")
+        out = out.withColumn(f"{c}{suffix}" if suffix else f"__code_{c}",
+                             F.coalesce(F.col("__code"), F.lit(counts.get(c, 0))).cast("int")).drop("__lvl", "__code")
+    if suffix:
+        return out
+    keep = keep if keep is not None else [id_col]
+    return out.select(*keep, *[F.col(f"__code_{c}").alias(c) for c in cols])
 
 
 def one_hot_levels(train: DataFrame, cols: list[str]) -> list[tuple[str, str]]:
@@ -225,9 +234,9 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
     return counts.select("label", "rows", (total / (2.0 * F.col("rows"))).alias("weight"))
 
 
-def stratified_split(df: DataFrame, label: str, id_col: str = layout.ID, valid_share: float = 0.2,
-                     seed: int = 42) -> DataFrame:
-    """Adds ``split`` ('train' or 'valid') to every row.
+def split_cutoffs(df: DataFrame, label: str, id_col: str = layout.ID, valid_share: float = 0.2,
+                  seed: int = 42) -> dict:
+    """Per class, the largest seeded id hash that goes to 'valid' (None when the class gets no valid rows).
 
     'valid' holds ceil(share * n) rows; each class gets floor(share * n_c) or one
     more, the extra rows going to the classes with the largest remainders. Inside
@@ -244,48 +253,108 @@ def stratified_split(df: DataFrame, label: str, id_col: str = layout.ID, valid_s
     left = total_valid - sum(quota.values())
     for k in sorted(counts, key=lambda k: (-(counts[k] % denom), k))[:left]:
         quota[k] += 1
-    staged = df.withColumn("__h", hash_order(id_col, seed)).withColumn("__one", F.lit(1))
-    ranked = cumulative_before(staged, "__h", ["__one"], [label])
-    quota_col = F.lit(0)
-    for k, v in quota.items():
-        quota_col = F.when(F.col(label) == F.lit(k), F.lit(v)).otherwise(quota_col)
-    split = F.when(F.col("before___one") < quota_col, F.lit("valid")).otherwise(F.lit("train"))
-    return ranked.select(*df.columns, split.alias("split"))
+    staged = df.select(F.col(label).alias("__label"), hash_order(id_col, seed).alias("__h"), F.lit(1).alias("__one"))
+    ranked = cumulative_before(staged, "__h", ["__one"], ["__label"])
+    wanted = None
+    for k, q in quota.items():
+        if q == 0:
+            continue
+        term = (F.col("__label") == F.lit(k)) & (F.col("before___one") == F.lit(q - 1))
+        wanted = term if wanted is None else wanted | term
+    cutoffs = {k: None for k in quota}
+    if wanted is not None:
+        for r in ranked.filter(wanted).select("__label", "__h").collect():
+            cutoffs[r["__label"]] = r["__h"]
+    return cutoffs
+
+
+def split_column(label: str, cutoffs: dict, id_col: str = layout.ID, seed: int = 42) -> Column:
+    """'valid' or 'train' for a row, from its own id hash and its class cutoff: no join needed."""
+    h = hash_order(id_col, seed)
+    valid = F.lit(False)
+    for k, cut in cutoffs.items():
+        if cut is not None:
+            valid = F.when(F.col(label) == F.lit(k), h <= F.lit(cut)).otherwise(valid)
+    return F.when(valid, F.lit("valid")).otherwise(F.lit("train"))
 
 
-def target_encode(train: DataFrame, apply_to: DataFrame | None, cols: list[str], label: str,
-                  id_col: str = layout.ID, folds: int = 5, smoothing: float = 1.0, seed: int = 42,
-                  fill: str = UNKNOWN) -> DataFrame:
-    """Smoothed label mean per categorical level: ``(sum + a * prior) / (count + a)``.
+def stratified_split(df: DataFrame, label: str, id_col: str = layout.ID, valid_share: float = 0.2,
+                     seed: int = 42) -> DataFrame:
+    """Adds ``split`` ('train' or 'valid') to every row; see :func:`split_cutoffs`."""
+    cutoffs = split_cutoffs(df, label, id_col, valid_share, seed)
+    return df.withColumn("split", split_column(label, cutoffs, id_col, seed))
+
 
-    Training rows are encoded out of fold (statistics from the other folds, folds
-    by a seeded id hash), so a row's own label never enters its value; rows of
-    ``apply_to`` use the statistics of all training rows. Output: (id, part,
-    column_name, level, encoded) with part 'train' or 'apply'.
+def _fold(id_col: str, seed: int, folds: int) -> Column:
+    return F.pmod(hash_order(id_col, seed + 1), F.lit(folds)).cast("int")
+
+
+def fit_target_encoding(train: DataFrame, cols: list[str], label: str, id_col: str = layout.ID, folds: int = 5,
+                        smoothing: float = 1.0, seed: int = 42, fill: str = UNKNOWN) -> tuple[DataFrame, float]:
+    """Smoothed label statistics per (column, level, fold): a small table, one row per level and fold.
+
+    ``oof``: the encoding of a training row of that fold (statistics of the other
+    folds); ``full``: the encoding of any other row (all training rows). Encodings
+    are ``(sum + a * prior) / (count + a)``.
     """
     entries = [F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(fill)).alias("level")) for c in cols]
-    fold = F.pmod(hash_order(id_col, seed), F.lit(folds)).cast("int")
-    tl = train.select(id_col, F.col(label).cast("double").alias("__y"), fold.alias("__fold"), F.inline(F.array(*entries)))
+    tl = train.select(F.col(label).cast("double").alias("__y"), _fold(id_col, seed, folds).alias("fold"),
+                      F.inline(F.array(*entries)))
     prior = train.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
-    per_fold = tl.groupBy("column_name", "level", "__fold").agg(F.sum("__y").alias("fold_sum"),
-                                                                F.count(F.lit(1)).alias("fold_rows"))
+    per_fold = tl.groupBy("column_name", "level", "fold").agg(F.sum("__y").alias("fold_sum"),
+                                                              F.count(F.lit(1)).alias("fold_rows"))
     per_level = per_fold.groupBy("column_name", "level").agg(F.sum("fold_sum").alias("level_sum"),
                                                              F.sum("fold_rows").alias("level_rows"))
-    stats = per_fold.join(per_level, ["column_name", "level"])
-    oof = stats.select("column_name", "level", "__fold",
-                       ((F.col("level_sum") - F.col("fold_sum") + smoothing * prior)
-                        / (F.col("level_rows") - F.col("fold_rows") + smoothing)).alias("enc"))
-    enc_train = tl.join(oof, ["column_name", "level", "__fold"], "left").select(
-        id_col, F.lit("train").alias("part"), "column_name", "level",
-        F.coalesce("enc", F.lit(prior)).alias("encoded"))
-    if apply_to is None:
-        return enc_train
-    full = per_level.select("column_name", "level",
-                            ((F.col("level_sum") + smoothing * prior) / (F.col("level_rows") + smoothing)).alias("enc"))
-    al = apply_to.select(id_col, F.inline(F.array(*entries)))
-    enc_apply = al.join(full, ["column_name", "level"], "left").select(
-        id_col, F.lit("apply").alias("part"), "column_name", "level", F.coalesce("enc", F.lit(prior)).alias("encoded"))
-    return enc_train.unionByName(enc_apply)
+    every_fold = per_level.select("*", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("fold"))
+    stats = every_fold.join(per_fold, ["column_name", "level", "fold"], "left").na.fill(0, ["fold_sum", "fold_rows"])
+    table = stats.select(
+        "column_name", "level", "fold",
+        ((F.col("level_sum") - F.col("fold_sum") + smoothing * prior)
+         / (F.col("level_rows") - F.col("fold_rows") + smoothing)).alias("oof"),
+        ((F.col("level_sum") + smoothing * prior) / (F.col("level_rows") + smoothing)).alias("full"))
+    return table, prior
+
+
+def apply_target_encoding(df: DataFrame, table: DataFrame, prior: float, cols: list[str], out_of_fold: bool,
+                          id_col: str = layout.ID, folds: int = 5, seed: int = 42, fill: str = UNKNOWN,
+                          suffix: str = "__target") -> DataFrame:
+    """Adds ``{column}{suffix}`` for each column with one broadcast lookup per column (no shuffle of ``df``).
+
+    Training rows (``out_of_fold``) use the statistics of the other folds; levels
+    never seen in training get the prior.
+    """
+    out = df.withColumn("__fold", _fold(id_col, seed, folds)) if out_of_fold else df
+    for c in cols:
+        lookup = table.filter(F.col("column_name") == F.lit(c))
+        if out_of_fold:
+            lookup = lookup.select(F.col("level").alias("__lvl"), F.col("fold").alias("__fold"), F.col("oof").alias("__enc"))
+            keys = [F.coalesce(F.col(c), F.lit(fill)) == F.col("__lvl"), out["__fold"] == F.col("__fold_r")]
+            lookup = lookup.withColumnRenamed("__fold", "__fold_r")
+        else:
+            lookup = lookup.filter(F.col("fold") == 0).select(F.col("level").alias("__lvl"), F.col("full").alias("__enc"))
+            keys = [F.coalesce(F.col(c), F.lit(fill)) == F.col("__lvl")]
+        cond = keys[0] if len(keys) == 1 else keys[0] & keys[1]
+        out = out.join(F.broadcast(lookup), cond, "left")
+        out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col("__enc"), F.lit(float(prior))))
+        out = out.drop("__lvl", "__enc", "__fold_r")
+    return out.drop("__fold") if out_of_fold else out
+
+
+def target_encode(train: DataFrame, apply_to: DataFrame | None, cols: list[str], label: str,
+                  id_col: str = layout.ID, folds: int = 5, smoothing: float = 1.0, seed: int = 42,
+                  fill: str = UNKNOWN) -> DataFrame:
+    """Long form (id, part, column_name, level, encoded): 'train' rows out of fold, 'apply' rows with
+    full-train statistics."""
+    table, prior = fit_target_encoding(train, cols, label, id_col, folds, smoothing, seed, fill)
+
+    def long(df: DataFrame, part: str, oof: bool) -> DataFrame:
+        enc = apply_target_encoding(df.select(id_col, *cols), table, prior, cols, oof, id_col, folds, seed, fill)
+        entries = [F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(fill)).alias("level"),
+                            F.col(f"{c}__target").alias("encoded")) for c in cols]
+        return enc.select(id_col, F.lit(part).alias("part"), F.inline(F.array(*entries)))
+
+    out = long(train, "train", True)
+    return out if apply_to is None else out.unionByName(long(apply_to, "apply", False))
 
 
 def column_alignment(train_cols: list[str], test_cols: list[str], label: str = layout.LABEL) -> list[tuple]:

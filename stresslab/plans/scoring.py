@@ -68,38 +68,33 @@ def encoded_frames(train_part: DataFrame, others: dict[str, DataFrame], categori
     """Feature tables with the categories replaced by numbers fitted on ``train_part``.
 
     'target': smoothed label means, out of fold for the training rows; 'ordinal':
-    code-point-ordered level codes; 'none': the categories are dropped.
+    code-point-ordered level codes; 'none': the categories are dropped. Encodings
+    are applied with broadcast lookups, so no feature table is shuffled.
     """
     feats = [c for c in train_part.columns if c not in (layout.ID, layout.LABEL, "split", *categorical)]
     frames = {"train": train_part, **others}
     if encoding == "none":
-        return {k: v.select(layout.ID, *( [layout.LABEL] if layout.LABEL in v.columns else []), *feats)
-                for k, v in frames.items()}, feats
+        return {k: v.drop(*categorical) for k, v in frames.items()}, feats
     if encoding == "ordinal":
         levels = P.category_levels(train_part, categorical, fill=P.UNKNOWN)
-        out = {}
-        for k, v in frames.items():
-            codes = P.ordinal_encode(v, levels, categorical).select(
-                layout.ID, *[F.col(c).cast("double").alias(f"{c}__code") for c in categorical])
-            out[k] = v.drop(*categorical).join(codes, layout.ID)
+        out = {k: P.ordinal_encode(v, levels, categorical, suffix="__code").drop(*categorical) for k, v in frames.items()}
         return out, feats + [f"{c}__code" for c in categorical]
-    apply_rows = None
-    for v in others.values():
-        part = v.select(layout.ID, *categorical)
-        apply_rows = part if apply_rows is None else apply_rows.unionByName(part)
-    enc = P.target_encode(train_part, apply_rows, categorical, layout.LABEL)
-    wide = enc.groupBy(layout.ID).pivot("column_name", categorical).agg(F.first("encoded"))
-    wide = wide.select(layout.ID, *[F.col(c).alias(f"{c}__target") for c in categorical])
-    out = {k: v.drop(*categorical).join(wide, layout.ID) for k, v in frames.items()}
+    table, prior = P.fit_target_encoding(train_part, categorical, layout.LABEL)
+    table = cut_lineage(table)
+    out = {k: P.apply_target_encoding(v, table, prior, categorical, out_of_fold=(k == "train")).drop(*categorical)
+           for k, v in frames.items()}
     return out, feats + [f"{c}__target" for c in categorical]
 
 
 def model_inputs(train_feats: DataFrame, test_feats: DataFrame, encoding: str, validate: bool = True,
                  seed: int = 42) -> dict[str, DataFrame]:
-    """Vector frames (ID, features, y) for the training part, validation part and test rows."""
+    """Vector frames (ID, features, y) for the training part, validation part and test rows.
+
+    The split is a per-row projection (the row's id hash against its class cutoff).
+    """
     if validate:
-        split = P.stratified_split(train_feats.select(layout.ID, layout.LABEL), layout.LABEL, seed=seed)
-        labelled = train_feats.join(split.select(layout.ID, "split"), layout.ID)
+        cutoffs = P.split_cutoffs(train_feats.select(layout.ID, layout.LABEL), layout.LABEL, seed=seed)
+        labelled = train_feats.withColumn("split", P.split_column(layout.LABEL, cutoffs, seed=seed))
         train_part = labelled.filter(F.col("split") == "train").drop("split")
         others = {"valid": labelled.filter(F.col("split") == "valid").drop("split"), "test": test_feats}
     else:
