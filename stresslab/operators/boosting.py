@@ -169,6 +169,7 @@ def fit_boosted(train: DataFrame, config: BoostConfig, valid: DataFrame | None =
                                          F.lit(model.base).alias("F0")))
     stopping = valid is not None and config.patience is not None
     best, best_index = None, -1
+    previous = None
     t = 0
     while t < config.rounds:
         if stopping:
@@ -183,12 +184,13 @@ def fit_boosted(train: DataFrame, config: BoostConfig, valid: DataFrame | None =
             staged = data.select("features", "y", "F", "F0", ((F.col("y") - p) / w).alias("__z"), w.alias("__w"))
             tree = _single_tree(_tree_learner(config, t + j).fit(staged))
             new_trees.append(tree)
+            # The fit has read ``data`` into the cache, so the frame before it can go.
+            if previous is not None:
+                previous.unpersist()
             scored = tree.copy().setFeaturesCol("features").setPredictionCol("__pred").transform(data)
             nxt = scored.select("features", "y", (F.col("F") + F.lit(config.learning_rate) * F.col("__pred")).alias("F"), "F0")
             nxt = cut_lineage(nxt) if (t + j + 1) % checkpoint_every == 0 else nxt.persist()
-            nxt.count()
-            data.unpersist()
-            data = nxt
+            previous, data = data, nxt
         rows = [{"iteration": t + j} for j in range(batch)]
         if track_train_loss:
             for r, m in zip(rows, _evaluate_batch(model, data.select("features", "y", "F0"), new_trees, "F0", False)):
@@ -200,8 +202,14 @@ def fit_boosted(train: DataFrame, config: BoostConfig, valid: DataFrame | None =
                 r["valid_auc_num"] = m.get("auc_num")
         model.trees.extend(new_trees)
         model.curve.extend(rows)
-        # Move the batch start margins forward for the next batch.
+        # Move the batch start margins forward for the next batch; the checkpoint is
+        # written eagerly, so the cached frames before it can go.
+        before = data
         data = cut_lineage(data.select("features", "y", "F", F.col("F").alias("F0")))
+        before.unpersist()
+        if previous is not None:
+            previous.unpersist()
+            previous = None
         if vdata is not None:
             vmodel = BoostedModel(config=config, base=0.0, trees=new_trees, kept=len(new_trees))
             vnext = vmodel.margin(vdata, out="__add").select("features", "y", (F.col("F0") + F.col("__add")).alias("F0"))

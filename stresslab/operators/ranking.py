@@ -61,20 +61,24 @@ def cumulative_before(df: DataFrame, order_col: str, value_cols: list[str], grou
     outer = Window.partitionBy(*group_cols).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group_cols, "__bucket",
                             *[F.coalesce(F.sum(f"__tot_{v}").over(outer), F.lit(0)).alias(f"__off_{v}") for v in value_cols])
-    n_offsets = offsets.count()
-    if n_offsets <= BROADCAST_ROWS:
+    if not group_cols:
+        # One row per bucket: its size is bounded by the bucket count.
         offsets = F.broadcast(offsets)
+    # With groups the offsets table holds groups x buckets rows; AQE measures it at run
+    # time and broadcasts it only when it is small.
     joined = join_null_safe(staged, offsets, [*group_cols, "__bucket"], "left")
     out_cols = [c for c in df.columns]
     return joined.select(*out_cols, *[(F.col(f"__in_{v}") + F.col(f"__off_{v}")).alias(f"{prefix}{v}") for v in value_cols])
 
 
-def join_lookup(df: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left",
-                broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join a per-key lookup back to rows: broadcast when its row count is small, else a shuffle
-    join that AQE splits when one key is hot."""
-    if lookup.count() <= broadcast_rows:
-        lookup = F.broadcast(lookup)
+def join_lookup(df: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join a per-key lookup back to rows.
+
+    The lookup has one row per distinct key, which can be as many as the rows, so
+    it is not broadcast blindly: AQE measures its size once it is materialised and
+    switches to a broadcast join only under its threshold; otherwise the shuffle
+    join's hot partitions are split by AQE's skew handling.
+    """
     return join_null_safe(df, lookup, keys, how)
 
 
@@ -89,7 +93,7 @@ def rank_parts(df: DataFrame, score: str, group_cols: list[str] | None = None) -
     cum = cumulative_before(counts, score, ["__cnt"], group_cols)
     totals = counts.groupBy(*group_cols).agg(F.sum("__cnt").alias("n"))
     if group_cols:
-        cum = join_null_safe(cum, F.broadcast(totals) if totals.count() <= BROADCAST_ROWS else totals, group_cols)
+        cum = join_null_safe(cum, totals, group_cols)
     else:
         total = totals.first()
         cum = cum.withColumn("n", F.lit(total["n"] if total else 0).cast("bigint"))

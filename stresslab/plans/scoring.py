@@ -218,8 +218,10 @@ def ensemble_job(spark: SparkSession, data_dir: str, out_dir: str, track_curve:
     rank = sum((F.lit(weights[f"w{i}"]) * F.col(f"__r{i}") for i in (1, 2, 3)), F.lit(0.0))
     scored = scored.withColumn(layout.SCORE_RAUC, clip_probability(rank, eps))
     scores = cut_lineage(scored.select(layout.ID, layout.SCORE_LOGLOSS, layout.SCORE_RAUC, "p1", "p2", "p3"))
-    alt = B.shrink_to_mean(scores, layout.SCORE_LOGLOSS, layout.SCORE_RAUC, ["p1", "p2", "p3"], eps=eps).select(
-        layout.ID, F.col("TargetLogLoss"), F.col("TargetRAUC"))
+    main = scores.select(layout.ID, F.col(layout.SCORE_LOGLOSS).alias("__S"), F.col(layout.SCORE_RAUC).alias("__R"),
+                         "p1", "p2", "p3")
+    alt = cut_lineage(B.shrink_to_mean(main, "__S", "__R", ["p1", "p2", "p3"], eps=eps).select(
+        layout.ID, layout.SCORE_LOGLOSS, layout.SCORE_RAUC))
     summaries = []
     for i, (cfg, model) in enumerate(zip(ENSEMBLE, models), start=1):
         s = _model_summary(model, valid.withColumnRenamed(f"v{i}", "s"), "s", eps, cfg.rounds, floor=250)
