@@ -228,6 +228,11 @@ def ensemble_job(spark: SparkSession, data_dir: str, out_dir: str, track_curve:
         summaries.append((cfg.name, cfg.metric, s))
     write_score_file(scores.select(layout.ID, layout.SCORE_LOGLOSS, layout.SCORE_RAUC), f"{out_dir}/scores")
     write_score_file(alt, f"{out_dir}/scores_alt")
+    report = spark.createDataFrame(
+        [(name, metric, s["valid_auc"], s["valid_logloss"], s["best_iteration"], s["trees_fitted"])
+         for name, metric, s in summaries],
+        "model string, metric string, valid_auc double, valid_logloss double, best_iteration bigint, trees_fitted bigint")
+    write_json_report(report, f"{out_dir}/model_report")
     return {"scores": scores, "alt": alt, "models": models, "summaries": summaries, "weights": weights}
 
 
@@ -275,6 +280,7 @@ def fast_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     scored = B.rank_blend(scored, ["p1", "p2"], [0.5, 0.5], layout.SCORE_RAUC, eps=eps)
     scores = cut_lineage(scored)
     ranges = score_ranges(scores, ["p1", "p2", layout.SCORE_LOGLOSS, layout.SCORE_RAUC])
+    write_json_report(ranges, f"{out_dir}/score_ranges")
     write_score_file(scores.select(layout.ID, layout.SCORE_LOGLOSS, layout.SCORE_RAUC), f"{out_dir}/scores")
     return {"scores": scores, "ranges": ranges}
 
