@@ -130,11 +130,13 @@ def _evaluate_batch(model: BoostedModel, data: DataFrame, trees: list, start_mar
     margins = F.transform(outputs, lambda _x, i: F.aggregate(F.slice(outputs, 1, i + 1), F.col(start_margin),
                                                               lambda acc, t: acc + rate * t))
     staged = staged.select("y", F.posexplode(margins).alias("step", "m"))
-    staged = cut_lineage(staged)
+    # AUC is taken on the probabilities, as a scored table would be: margins that differ
+    # only in their last bits can map to one probability and tie.
+    staged = cut_lineage(staged.withColumn("p", sigmoid("m")))
     loss = staged.groupBy("step").agg(F.avg(_loss("y", "m")).alias("logloss"))
     rows = {r["step"]: {"logloss": r["logloss"]} for r in loss.collect()}
     if with_auc:
-        for r in roc_auc(staged, "y", "m", ["step"]).collect():
+        for r in roc_auc(staged, "y", "p", ["step"]).collect():
             rows[r["step"]].update(auc=r["auc"], auc_num=int(r["auc_num"]) if r["auc_num"] is not None else None)
     return [rows[j] for j in range(len(trees))]
 

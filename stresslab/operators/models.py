@@ -129,6 +129,6 @@ def fit_logistic_mllib(df: DataFrame, features: list[str], label: str, weight_co
     return LogisticFit(cols, coef, float(model.intercept))
 
 
-def probability_of_one(predictions: DataFrame, column: str = "probability") -> Column:
+def probability_of_one(column: str = "probability") -> Column:
     """Probability of class 1 from an MLlib probability vector."""
     return vector_to_array(F.col(column))[1]
