@@ -18,6 +18,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stresslab.session import cut_lineage
+
 ROWS_PER_BUCKET = 200_000
 BROADCAST_ROWS = 2_000_000
 
@@ -53,6 +55,9 @@ def cumulative_before(df: DataFrame, order_col: str, value_cols: list[str], grou
     order values are distinct within a group.
     """
     group_cols = list(group_cols or [])
+    # The input is already reduced (one row per distinct value); writing it once lets the
+    # count, the cut points and the sums read it instead of recomputing its plan.
+    df = cut_lineage(df)
     rows = df.count()
     staged = _bucketed(df, order_col, rows, rows_per_bucket)
     inner = Window.partitionBy(*group_cols, "__bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
