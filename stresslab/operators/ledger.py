@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stresslab import layout
-from stresslab.functions.trend import q
 
 REASONS = ["no_customer", "bad_amount", "other_channel"]
 

@@ -106,27 +106,18 @@ def fit_logistic(df: DataFrame, features: list[str], label: str, weight_col: str
 def fit_logistic_mllib(df: DataFrame, features: list[str], label: str, weight_col: str | None = None, C: float = 1.0,
                        max_iter: int = 1000, tol: float = 1e-12) -> LogisticFit:
     """MLlib L-BFGS fit with an unpenalised intercept and ``regParam = 1 / (C * sum w)``."""
-    penalize_intercept = False
     cols = list(features)
     staged = df.select(*[F.col(c).cast("double").alias(c) for c in cols], F.col(label).cast("double").alias("__y"),
                        *([F.col(weight_col).cast("double").alias("__w")] if weight_col else []))
-    if penalize_intercept:
-        staged = staged.withColumn("__one", F.lit(1.0))
-        cols_in = cols + ["__one"]
-    else:
-        cols_in = cols
-    assembled = VectorAssembler(inputCols=cols_in, outputCol="__features", handleInvalid="error").transform(staged)
+    assembled = VectorAssembler(inputCols=cols, outputCol="__features", handleInvalid="error").transform(staged)
     total_weight = assembled.agg(F.sum("__w") if weight_col else F.count(F.lit(1))).first()[0]
     lr = LogisticRegression(featuresCol="__features", labelCol="__y", regParam=1.0 / (C * float(total_weight)),
-                            elasticNetParam=0.0, standardization=False, fitIntercept=not penalize_intercept,
+                            elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=max_iter, tol=tol, family="binomial")
     if weight_col:
         lr = lr.setWeightCol("__w")
     model = lr.fit(assembled)
-    coef = [float(x) for x in model.coefficients.toArray()]
-    if penalize_intercept:
-        return LogisticFit(cols, coef[:-1], coef[-1])
-    return LogisticFit(cols, coef, float(model.intercept))
+    return LogisticFit(cols, [float(x) for x in model.coefficients.toArray()], float(model.intercept))
 
 
 def probability_of_one(column: str = "probability") -> Column:

@@ -24,7 +24,7 @@ from stresslab.operators.metrics import assert_unique, auc_and_logloss
 from stresslab.operators.models import fit_logistic, probability_of_one
 from stresslab.operators.ranking import percentile_rank
 from stresslab.operators.scores import score_ranges
-from stresslab.plans.common import snapshots, stored
+from stresslab.plans.common import snapshots
 from stresslab.plans.features import clean_features
 from stresslab.plans.ledger import built_snapshots
 from stresslab.session import cut_lineage, scratch_path
