@@ -262,3 +262,8 @@ def numeric_quality(long: DataFrame) -> DataFrame:
         F.min(F.when(finite, v)).alias("min_value"),
         F.max(F.when(finite, v)).alias("max_value"),
     )
+
+
+def preview(df: DataFrame, id_col: str = layout.ID, n: int = 5) -> DataFrame:
+    """The first n rows by id: a deterministic look at a table (a top-n, not a sample)."""
+    return df.orderBy(id_col).limit(n)
