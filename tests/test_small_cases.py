@@ -151,3 +151,19 @@ def test_classification_report_zero_division(spark):
     assert rows["accuracy"]["f1"] == pytest.approx(2 / 3) and rows["accuracy"]["precision"] is None
     assert rows["weighted avg"]["support"] == 3
     assert not math.isnan(rows["macro avg"]["f1"])
+
+
+def test_stack_scores_and_alignment(spark):
+    from stresslab.operators.profile import preview
+    from stresslab.operators.scores import stack_scores
+
+    a = spark.createDataFrame([("1", 0.1), ("2", 0.2)], "ID string, p1 double")
+    b = spark.createDataFrame([("2", 0.5), ("3", 0.6)], "ID string, p2 double")
+    got = {r["ID"]: (r["p1"], r["p2"]) for r in stack_scores([a, b]).collect()}
+    assert got == {"1": (0.1, None), "2": (0.2, 0.5), "3": (None, 0.6)}
+    with pytest.raises(ValueError):
+        stack_scores([a.unionByName(a), b])
+    test = spark.createDataFrame([("9", 1.0, 7.0)], "ID string, x double, extra double")
+    aligned = P.align_to(test, ["ID", "x", "y", "liquidity_stress_next_30d"])
+    assert aligned.columns == ["ID", "x", "y"] and aligned.first()["y"] == 0.0
+    assert [r["ID"] for r in preview(stack_scores([a, b]), n=2).collect()] == ["1", "2"]
