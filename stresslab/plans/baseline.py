@@ -3,8 +3,8 @@ fit a class-balanced L2 logistic regression, score the test snapshots, and repor
 validation quality and permutation importance.
 
 All fitted values (medians, levels, means and scales, class weights) come from
-the rows the model is fitted on. The intercept is penalised like a coefficient,
-as in the reference solver, by fitting it as the weight of a constant input.
+the rows the model is fitted on. The intercept is penalised like a coefficient
+(C = 1), and the fit is the exact optimum of that objective.
 """
 
 from __future__ import annotations

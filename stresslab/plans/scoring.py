@@ -30,8 +30,8 @@ from stresslab.plans.ledger import built_snapshots
 from stresslab.session import cut_lineage, scratch_path
 from stresslab.sources.sinks import write_json_report, write_score_file
 
-# The reference settings that MLlib trees can express (depth, rate, rounds, stopping
-# metric and patience, seed, sampling, leaf size). Leaf-count limits, leaf L1/L2,
+# Model settings: depth, learning rate, round limit, stopping metric and patience,
+# seed, row and feature sampling, and leaf size. Leaf-count limits, leaf L1/L2,
 # random strength and bagging temperature have no MLlib counterpart.
 FULL_MODEL_1 = BoostConfig("model_1", max_depth=8, learning_rate=0.04, rounds=1800, seed=42, metric="auc", patience=150)
 FULL_MODEL_2 = BoostConfig("model_2", max_depth=6, learning_rate=0.03, rounds=2200, seed=42, metric="auc", patience=150,
