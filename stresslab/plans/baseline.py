@@ -69,7 +69,12 @@ def fit_baseline(train: DataFrame, label: str = layout.LABEL) -> Baseline:
     return Baseline(medians, cols, dummies, scale, fit, input_names(cols, dummies))
 
 
-_FITS: dict[tuple[str, str], object] = {}
+_FITS: dict[tuple[str, str, str], object] = {}
+
+
+def _key(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str, str]:
+    """Results are kept per Spark application, input folder and job."""
+    return spark.sparkContext.applicationId, data_dir, job
 
 
 def _memo(key, build):
@@ -79,7 +84,7 @@ def _memo(key, build):
 
 
 def full_fit(spark: SparkSession, data_dir: str) -> Baseline:
-    return _memo((data_dir, "all"), lambda: fit_baseline(snapshots(spark, data_dir)[0]))
+    return _memo(_key(spark, data_dir, "all"), lambda: fit_baseline(snapshots(spark, data_dir)[0]))
 
 
 def split_fit(spark: SparkSession, data_dir: str) -> tuple[Baseline, DataFrame]:
@@ -93,7 +98,7 @@ def split_fit(spark: SparkSession, data_dir: str) -> tuple[Baseline, DataFrame]:
         model = fit_baseline(part)
         scored = cut_lineage(model.score(valid, [layout.ID, layout.LABEL]))
         return model, valid, scored
-    return _memo((data_dir, "split"), build)
+    return _memo(_key(spark, data_dir, "split"), build)
 
 
 def baseline_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +171,7 @@ def permutation_importance_table(model: Baseline, valid: DataFrame, repeats: int
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     model, valid, _ = split_fit(spark, data_dir)
-    return _memo((data_dir, "perm"), lambda: cut_lineage(permutation_importance_table(model, valid)))
+    return _memo(_key(spark, data_dir, "perm"), lambda: cut_lineage(permutation_importance_table(model, valid)))
 
 
 def top_feature_importance(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:

@@ -47,7 +47,7 @@ FAST = [
 ]
 LEDGER_MODEL = BoostConfig("ledger", max_depth=6, learning_rate=0.08, rounds=200, seed=44, patience=None)
 
-_RESULTS: dict[tuple[str, str], dict] = {}
+_RESULTS: dict[tuple[str, str, str], dict] = {}
 
 
 def fit_names(fit, names: list[str]):
@@ -57,6 +57,11 @@ def fit_names(fit, names: list[str]):
     return LogisticFit(list(names), list(fit.coefficients), fit.intercept)
 
 
+def _key(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str, str]:
+    """Results are kept per Spark application, input folder and job."""
+    return spark.sparkContext.applicationId, data_dir, job
+
+
 def _memo(key: tuple[str, str], build):
     if key not in _RESULTS:
         _RESULTS[key] = build()
@@ -173,7 +178,7 @@ def full_stack_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
 
 
 def _full(spark: SparkSession, data_dir: str) -> dict:
-    return _memo((data_dir, "full"), lambda: full_stack_job(spark, data_dir, scratch_path(spark, "full-stack")))
+    return _memo(_key(spark, data_dir, "full"), lambda: full_stack_job(spark, data_dir, scratch_path(spark, "full-stack")))
 
 
 def score_full_stack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +242,7 @@ def ensemble_job(spark: SparkSession, data_dir: str, out_dir: str, track_curve:
 
 
 def _ensemble(spark: SparkSession, data_dir: str) -> dict:
-    return _memo((data_dir, "ensemble"), lambda: ensemble_job(spark, data_dir, scratch_path(spark, "ensemble")))
+    return _memo(_key(spark, data_dir, "ensemble"), lambda: ensemble_job(spark, data_dir, scratch_path(spark, "ensemble")))
 
 
 def score_three_model_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +291,7 @@ def fast_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
 
 
 def _fast(spark: SparkSession, data_dir: str) -> dict:
-    return _memo((data_dir, "fast"), lambda: fast_job(spark, data_dir, scratch_path(spark, "fast")))
+    return _memo(_key(spark, data_dir, "fast"), lambda: fast_job(spark, data_dir, scratch_path(spark, "fast")))
 
 
 def score_fast_blend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,4 +319,4 @@ def ledger_scoring_job(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
 
 def score_ledger_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _memo((data_dir, "ledger"), lambda: ledger_scoring_job(spark, data_dir, scratch_path(spark, "ledger-scores")))
+    return _memo(_key(spark, data_dir, "ledger"), lambda: ledger_scoring_job(spark, data_dir, scratch_path(spark, "ledger-scores")))
