@@ -9,8 +9,6 @@ that share a job's models do not fit them again.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ from stresslab.plans.common import snapshots
 from stresslab.plans.features import clean_features
 from stresslab.plans.ledger import built_snapshots
 from stresslab.session import cut_lineage, scratch_path
-from stresslab.sources.sinks import write_json_report, write_score_file
+from stresslab.sources.sinks import write_json_document, write_json_report, write_score_file
 
 # Model settings: depth, learning rate, round limit, stopping metric and patience,
 # seed, row and feature sampling, and leaf size. Leaf-count limits, leaf L1/L2,
@@ -172,8 +170,7 @@ def full_stack_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     score_path = write_score_file(scores.select(layout.ID, layout.SCORE_LOGLOSS, layout.SCORE_RAUC), f"{out_dir}/scores")
     nested = {r[0]: {"weight": r[1], "valid_auc": r[2], "valid_logloss": r[3], "best_iteration": r[4]} for r in rows}
     nested["score_file"] = score_path
-    report_df = spark.createDataFrame([(json.dumps(nested),)], "report string")
-    write_json_report(report_df, f"{out_dir}/training_report")
+    write_json_document(spark, nested, f"{out_dir}/training_report")
     return {"scores": scores, "report": report, "models": (m1, m2), "report_json": nested}
 
 

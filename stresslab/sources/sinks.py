@@ -31,3 +31,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def write_json_document(spark, document: dict, path: str) -> str:
+    """Write one small nested JSON document (a report) as a single text part."""
+    import json
+
+    spark.createDataFrame([(json.dumps(document, indent=2, sort_keys=False),)], "value string") \
+        .coalesce(1).write.mode("overwrite").text(path)
+    return path
