@@ -144,7 +144,7 @@ def full_stack_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     test = _scores(m1, frames_1["test"], "p1").join(_scores(m2, frames_2["test"], "p2").drop("y"), layout.ID)
     valid, test = cut_lineage(valid), cut_lineage(test)
     eps = 1e-6
-    linear = B.linear_blend_search(valid, "y", "v1", "v2", decimals=12, steps=80, eps=eps).collect()
+    linear = B.linear_blend_search(valid, "y", "v1", "v2", steps=80, eps=eps).collect()
     ranked = B.rank_blend_search(valid, "y", "v1", "v2", steps=80, eps=eps).collect()
     stacker = fit_logistic(valid, ["v1", "v2"], "y", C=1.0)
     stacked_valid = valid.withColumn("s", stacker.probability())

@@ -167,3 +167,22 @@ def test_stack_scores_and_alignment(spark):
     aligned = P.align_to(test, ["ID", "x", "y", "liquidity_stress_next_30d"])
     assert aligned.columns == ["ID", "x", "y"] and aligned.first()["y"] == 0.0
     assert [r["ID"] for r in preview(stack_scores([a, b]), n=2).collect()] == ["1", "2"]
+
+
+def test_double_blend_keeps_the_score_order(spark):
+    """Near-equal model probabilities are not rounded into ties: w = 1 reproduces the score's own metrics."""
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(200):
+        p = rng.random()
+        rows.append((i, i % 3 == 0, p, rng.random()))
+        rows.append((1000 + i, i % 3 != 0, p + 1e-14, rng.random()))
+    df = spark.createDataFrame([(i, int(y), a, b) for i, y, a, b in rows], "id int, y int, a double, b double")
+    staged = df.select("y", F.lit(0).cast("bigint").alias("na"), F.lit(0).cast("bigint").alias("nb"), "a", "b")
+    res = {r["cand"]: r for r in B.blend_search(staged, "y", ["na", "nb"], F.lit(1.0), [(0, 1), (1, 0)], 1, 1e-6,
+                                                values=["a", "b"], exact_keys=False).collect()}
+    own = M.auc_and_logloss(df, "y", "a", eps=1e-6).first()
+    assert res[1]["auc"] == own["auc"]
+    assert res[1]["logloss"] == pytest.approx(own["logloss"], rel=1e-12)
