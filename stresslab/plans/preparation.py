@@ -196,3 +196,19 @@ UNSEEN_LEVELS_SQL = " UNION ALL ".join(
     for c in layout.CATEGORICAL)
 
 SCORE_TEMPLATE_SQL = "SELECT ID, 0.5::DOUBLE AS TargetLogLoss, 0.5::DOUBLE AS TargetRAUC FROM test_snapshots"
+
+_NUMERAL_SQL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _coerced(c: str) -> str:
+    if c in layout.CATEGORICAL:
+        t = f"regexp_replace({q(c)}, '^\\s+|\\s+$', '', 'g')"
+        v = f"CASE WHEN regexp_full_match({t}, '{_NUMERAL_SQL}') THEN TRY_CAST({t} AS DOUBLE) END"
+    else:
+        v = f"CAST({q(c)} AS DOUBLE)"
+    return f"CASE WHEN {v} IS NULL OR isnan({v}) OR isinf({v}) THEN 0 ELSE {v} END"
+
+
+COERCED_FEATURES_SQL = " UNION ALL ".join(
+    [f"SELECT ID, '{c}' AS feature, {_coerced(c)} AS value FROM train_snapshots" for c in layout.snapshot_feature_columns()]
+    + [f"SELECT ID, '{layout.LABEL}' AS feature, CAST({layout.LABEL} AS DOUBLE) AS value FROM train_snapshots"])

@@ -82,3 +82,27 @@ MISSING_CELLS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) * {len(_FEATURES)} AS BIGINT) AS feature_cells, "
     f"CAST(sum({' + '.join(f'CAST({_missing(c)} AS BIGINT)' for c in _FEATURES)}) AS BIGINT) AS missing_cells FROM {t}"
     for t in ("train_snapshots", "test_snapshots"))
+
+
+def _stored_type(c: str) -> str:
+    if c in _TEXT:
+        return "string"
+    if c == layout.LABEL:
+        return "int"
+    if c == "age" or c.endswith("_volume"):
+        return "bigint"
+    return "double"
+
+
+def _profile_sql(table: str, columns: list[str]) -> str:
+    def filled(c: str) -> str:
+        return f"NOT ({_missing(c)})"
+
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, {i} AS position, '{_stored_type(c)}' AS spark_type, "
+        f"count(*) AS rows, count(*) FILTER (WHERE {filled(c)}) AS non_null FROM {table}"
+        for i, c in enumerate(columns))
+
+
+TABLE_PROFILE_SQL = (_profile_sql("train_snapshots", _TRAIN_COLUMNS) + " UNION ALL "
+                     + _profile_sql("test_snapshots", _TRAIN_COLUMNS[:-1]))

@@ -25,6 +25,8 @@ CASES = [
     (profiling.class_counts, profiling.CLASS_COUNTS_SQL, ["label"]),
     (profiling.top_missing_columns, profiling.TOP_MISSING_SQL, ["column_name"]),
     (profiling.missing_cell_total, profiling.MISSING_CELLS_SQL, ["table_name"]),
+    (profiling.table_profile, profiling.TABLE_PROFILE_SQL, ["table_name", "column_name"]),
+    (preparation.coerce_numeric_features, preparation.COERCED_FEATURES_SQL, ["ID", "feature"]),
 ]
 
 
