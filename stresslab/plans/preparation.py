@@ -212,3 +212,20 @@ def _coerced(c: str) -> str:
 COERCED_FEATURES_SQL = " UNION ALL ".join(
     [f"SELECT ID, '{c}' AS feature, {_coerced(c)} AS value FROM train_snapshots" for c in layout.snapshot_feature_columns()]
     + [f"SELECT ID, '{layout.LABEL}' AS feature, CAST({layout.LABEL} AS DOUBLE) AS value FROM train_snapshots"])
+
+COLUMN_ALIGNMENT_SQL = f"""
+WITH a AS (SELECT column_name FROM (DESCRIBE train_snapshots)), b AS (SELECT column_name FROM (DESCRIBE test_snapshots))
+SELECT coalesce(a.column_name, b.column_name) AS column_name, a.column_name IS NOT NULL AS in_train,
+       b.column_name IS NOT NULL AS in_test,
+       CASE WHEN coalesce(a.column_name, b.column_name) = '{layout.LABEL}' THEN 'label'
+            WHEN a.column_name IS NOT NULL AND b.column_name IS NOT NULL THEN 'keep'
+            WHEN a.column_name IS NOT NULL THEN 'add_zero' ELSE 'drop' END AS action
+FROM a FULL OUTER JOIN b ON a.column_name = b.column_name
+"""
+
+COLUMN_ROLES_SQL = f"""
+SELECT column_name, CAST(position AS INTEGER) AS position,
+       CASE WHEN column_name = '{layout.ID}' THEN 'id' WHEN column_name = '{layout.LABEL}' THEN 'label'
+            WHEN column_type = 'VARCHAR' THEN 'categorical' ELSE 'numeric' END AS role
+FROM (SELECT column_name, column_type, row_number() OVER () - 1 AS position FROM (DESCRIBE train_snapshots))
+"""

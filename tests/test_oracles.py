@@ -27,6 +27,8 @@ CASES = [
     (profiling.missing_cell_total, profiling.MISSING_CELLS_SQL, ["table_name"]),
     (profiling.table_profile, profiling.TABLE_PROFILE_SQL, ["table_name", "column_name"]),
     (preparation.coerce_numeric_features, preparation.COERCED_FEATURES_SQL, ["ID", "feature"]),
+    (preparation.column_alignment, preparation.COLUMN_ALIGNMENT_SQL, ["column_name"]),
+    (preparation.column_roles, preparation.COLUMN_ROLES_SQL, ["column_name"]),
 ]
 
 
