@@ -140,3 +140,12 @@ ORDER BY recent_old_gap, ID LIMIT 20
 
 FILLED_CATEGORIES_SQL = (f"SELECT ID, {', '.join(f'coalesce({c}, {chr(39)}Unknown{chr(39)}) AS {c}' for c in layout.CATEGORICAL)} "
                          f"FROM ({_SNAPSHOTS_SQL})")
+
+MONTH_FAMILIES_SQL = r"""
+WITH c AS (
+  SELECT column_name, CAST(regexp_extract(column_name, '^m([1-6])_(.+)$', 1) AS INTEGER) AS m,
+         regexp_extract(column_name, '^m([1-6])_(.+)$', 2) AS family
+  FROM (DESCRIBE train_snapshots) WHERE regexp_full_match(column_name, '^m([1-6])_(.+)$'))
+SELECT family, list(m ORDER BY m) AS months, list(column_name ORDER BY m) AS column_names
+FROM c GROUP BY family HAVING count(*) >= 3
+"""

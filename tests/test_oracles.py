@@ -16,6 +16,7 @@ CASES = [
     (features.flow_features, features.FLOW_FEATURES_SQL, ["ID"]),
     (features.net_flow_decliners, features.NET_FLOW_DECLINERS_SQL, ["ID"]),
     (features.fill_unknown_categories, features.FILLED_CATEGORIES_SQL, ["ID"]),
+    (features.month_families, features.MONTH_FAMILIES_SQL, ["family"]),
     (preparation.impute_train_medians, preparation.TRAIN_MEDIANS_SQL, ["column_name"]),
     (preparation.class_weights, preparation.CLASS_WEIGHTS_SQL, ["label"]),
     (preparation.ordinal_codes, preparation.ORDINAL_CODES_SQL, ["ID"]),
