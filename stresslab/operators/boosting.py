@@ -111,8 +111,9 @@ def _single_tree(model):
 
 
 def _loss(y: str, margin: str) -> F.Column:
-    p = sigmoid(margin)
-    return -F.when(F.col(y) == 1, F.log(p)).otherwise(F.log(F.lit(1.0) - p))
+    """Log loss from the margin, which stays finite where the probability rounds to 0 or 1."""
+    m = F.col(margin)
+    return F.log1p(F.exp(-F.abs(m))) + F.greatest(m, F.lit(0.0)) - F.col(y) * m
 
 
 def _evaluate_batch(model: BoostedModel, data: DataFrame, trees: list, start_margin: str, with_auc: bool) -> list[dict]:

@@ -1,43 +1,24 @@
-"""Month families, found from column names alone.
+"""Month families of a snapshot table, from its column names; the schema is enough, no job runs.
 
-A family is the suffix after ``mK_`` of columns named ``m1_`` to ``m6_``; only
-families with at least three such months count. Columns run in ascending month
-order, so the newest month comes first. No job runs: the schema is enough.
+The columns of a family carry one suffix after the month prefixes ``m1_`` (newest) to ``m6_``.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-MONTH_PATTERN = re.compile(r"^m([1-6])_(.+)$")
+MONTHS = range(1, 7)
 
 
 def month_families(columns: list[str], min_months: int = 3) -> list[tuple[str, list[int], list[str]]]:
-    """(family, months, column_names) in order of first appearance."""
-    groups: dict[str, list[tuple[int, str]]] = {}
-    for name in columns:
-        match = MONTH_PATTERN.match(name)
-        if match is None:
-            continue
-        groups.setdefault(match.group(2), []).append((int(match.group(1)), name))
-    out = []
-    for family, members in groups.items():
-        if len(members) < min_months:
-            continue
-        members = sorted(members)
-        out.append((family, [m for m, _ in members], [c for _, c in members]))
-    return out
+    """(family, months, column_names) of each suffix that at least ``min_months`` months have."""
+    stored = set(columns)
+    prefixes = tuple(f"m{k}_" for k in MONTHS)
+    suffixes = dict.fromkeys(c[3:] for c in columns if c.startswith(prefixes) and len(c) > 3)
+    months = {s: [k for k in MONTHS if f"m{k}_{s}" in stored] for s in suffixes}
+    return [(s, ks, [f"m{k}_{s}" for k in ks]) for s, ks in months.items() if len(ks) >= min_months]
 
 
 def family_table(spark: SparkSession, df: DataFrame, min_months: int = 3) -> DataFrame:
-    """One row per family of ``df``'s columns: family, months, column_names."""
-    schema = T.StructType([
-        T.StructField("family", T.StringType(), False),
-        T.StructField("months", T.ArrayType(T.IntegerType(), False), False),
-        T.StructField("column_names", T.ArrayType(T.StringType(), False), False),
-    ])
-    rows = [(f, m, c) for f, m, c in month_families(df.columns, min_months)]
-    return spark.createDataFrame(rows, schema)
+    """One row per family of ``df``'s columns."""
+    return spark.createDataFrame(month_families(df.columns, min_months), "family string, months array<int>, column_names array<string>")

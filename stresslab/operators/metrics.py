@@ -56,11 +56,12 @@ def roc_auc(df: DataFrame, label: str, score: str, group_cols: list[str] | None
 
 
 def row_log_loss(label: str | Column, p: str | Column, eps: float | None = None) -> Column:
-    """``-(y ln p + (1 - y) ln(1 - p))`` for one row, after clipping p to [eps, 1 - eps] when eps is given."""
+    """``-(y ln p + (1 - y) ln(1 - p))`` for one row, after clipping p to [eps, 1 - eps].
+
+    Without ``eps`` the smallest step of a double at 1 is used, so a certain but wrong row keeps a finite loss."""
     y = F.col(label) if isinstance(label, str) else label
     p = F.col(p) if isinstance(p, str) else p
-    if eps is not None:
-        p = clip_probability(p, eps)
+    p = clip_probability(p, 2.0**-52 if eps is None else eps)
     return -F.when(y == 1, F.log(p)).otherwise(F.log(F.lit(1.0) - p))
 
 

@@ -127,7 +127,7 @@ def validate_schema(df: DataFrame, table_name: str, declared: list[tuple[str, st
         entries.append(F.struct(
             F.lit(c).alias("column_name"), F.lit(decl.get(c)).cast("string").alias("declared_type"),
             F.lit(present).alias("present"), ok_col.alias("type_ok"),
-            (F.col("__rows") if present else F.lit(None).cast("bigint")).alias("rows"),
+            F.col("__rows").alias("rows"),
             (F.col(f"nl{i}") if present else F.lit(None).cast("bigint")).alias("nulls"),
             (F.col(f"nf{i}").cast("bigint") if present else F.lit(None).cast("bigint")).alias("non_finite"),
         ))

@@ -13,12 +13,11 @@ from stresslab.operators.families import family_table
 from stresslab.operators.prep import UNKNOWN as P_UNKNOWN
 from stresslab.operators.prep import fill_categorical
 from stresslab.operators.profile import numeric_quality
-from stresslab.plans.common import all_snapshots, snapshots
+from stresslab.plans.common import all_snapshots, snapshots, stored
 
 
 def month_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, _ = snapshots(spark, data_dir)
-    return family_table(spark, train)
+    return family_table(spark, stored(spark, data_dir, "train_snapshots"))
 
 
 def month_trend_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ that share a job's models do not fit them again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ from stresslab.sources.sinks import write_json_document, write_json_report, writ
 # seed, row and feature sampling, and leaf size. Leaf-count limits, leaf L1/L2,
 # random strength and bagging temperature have no MLlib counterpart.
 FULL_MODEL_1 = BoostConfig("model_1", max_depth=8, learning_rate=0.04, rounds=1800, seed=42, metric="auc", patience=150)
-FULL_MODEL_2 = BoostConfig("model_2", max_depth=6, learning_rate=0.03, rounds=2200, seed=42, metric="auc", patience=150,
+FULL_MODEL_2 = BoostConfig("model_2", max_depth=5, learning_rate=0.03, rounds=2200, seed=42, metric="auc", patience=150,
                            row_share=0.85, feature_share=0.75, min_rows_per_leaf=80)
 ENSEMBLE = [
     BoostConfig("m1", max_depth=8, learning_rate=0.06, rounds=1100, seed=42, metric="auc", patience=120),
@@ -262,23 +264,35 @@ def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "iteration int, train_logloss double, valid_auc double, valid_logloss double")
 
 
-def fast_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Two fixed-round models on all labelled rows, combined by fixed linear and rank blends."""
+def fast_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Vector frames of the fast job: every feature coerced to a number, all labelled rows for training."""
     train, test = snapshots(spark, data_dir)
     assert_unique(train, layout.ID, "train_snapshots")
     assert_unique(test, layout.ID, "test_snapshots")
-    both = build_features(union_snapshots(train, test))
+    # Cut here, or the planner inlines the stacked feature expressions into every coerced column.
+    both = cut_lineage(build_features(union_snapshots(train, test)))
     feats = [c for c in both.columns if c not in (layout.ID, layout.LABEL)]
     coerced = P.coerce_numeric(both, feats).select(layout.ID, F.col(layout.LABEL).cast("double").alias("y"), *feats)
     vectors = cut_lineage(assemble(coerced, feats, [layout.ID, "y"]))
-    frames = {"train": vectors.filter(F.col("y").isNotNull()), "test": vectors.filter(F.col("y").isNull())}
+    return {"train": vectors.filter(F.col("y").isNotNull()), "test": vectors.filter(F.col("y").isNull())}
+
+
+def _fast_scores(spark: SparkSession, data_dir: str, number: int) -> DataFrame:
+    """Test scores of one fixed-round model. Each model is kept by itself, so a query fits only what it returns."""
+    def build() -> DataFrame:
+        frames = _memo(_key(spark, data_dir, "fast frames"), lambda: fast_frames(spark, data_dir))
+        model = fit_fixed_rounds(frames["train"], FAST[number])
+        return cut_lineage(model.transform(frames["test"]).select(layout.ID, probability_of_one().alias(f"p{number + 1}")))
+    return _memo(_key(spark, data_dir, f"fast model {number}"), build)
+
+
+def fast_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Two fixed-round models on all labelled rows, combined by fixed linear and rank blends."""
+    _memo(_key(spark, data_dir, "fast frames"), lambda: fast_frames(spark, data_dir))
+    with ThreadPoolExecutor(len(FAST)) as pool:  # the fits are independent; Spark runs their jobs side by side
+        first, second = pool.map(lambda number: _fast_scores(spark, data_dir, number), range(len(FAST)))
     eps = 1e-7
-    test_scores = frames["test"].select(layout.ID, "features")
-    for i, cfg in enumerate(FAST, start=1):
-        model = fit_fixed_rounds(frames["train"], cfg)
-        test_scores = model.transform(test_scores).select(*test_scores.columns, probability_of_one().alias(f"p{i}"))
-    test_scores = cut_lineage(test_scores.drop("features"))
-    scored = test_scores.withColumn(layout.SCORE_LOGLOSS, B.linear_blend(["p1", "p2"], [0.7, 0.3], eps=eps))
+    scored = first.join(second, layout.ID).withColumn(layout.SCORE_LOGLOSS, B.linear_blend(["p1", "p2"], [0.7, 0.3], eps=eps))
     scored = B.rank_blend(scored, ["p1", "p2"], [0.5, 0.5], layout.SCORE_RAUC, eps=eps)
     scores = cut_lineage(scored)
     ranges = score_ranges(scores, ["p1", "p2", layout.SCORE_LOGLOSS, layout.SCORE_RAUC])
@@ -296,7 +310,7 @@ def score_fast_blend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_fixed_rounds_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fast(spark, data_dir)["scores"].select(layout.ID, F.col("p1").alias("probability"))
+    return _fast_scores(spark, data_dir, 0).select(layout.ID, F.col("p1").alias("probability"))
 
 
 def ledger_scoring_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -11,13 +11,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "stresslab", master: str | None = None,
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with AQE, skew-join handling and Arrow on, and the web UI off."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with AQE, skew-join handling and Arrow on, and the web UI off.
+
+    The number of shuffle partitions is the cluster's own unless one is given; small local runs want few."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -26,6 +27,8 @@ def build_session(app_name: str = "stresslab", master: str | None = None,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -53,13 +53,22 @@ def dictionary_schema(dictionary: DataFrame, exclude: tuple[str, ...] = ()) -> T
 
 def read_snapshots(spark: SparkSession, data_dir: str, dictionary_table: str = "data_dictionary",
                    label: str = "liquidity_stress_next_30d") -> tuple[DataFrame, DataFrame]:
-    """Read the labelled and unlabelled snapshot tables with the dictionary's schema."""
+    """Read the labelled and unlabelled snapshot tables with the dictionary's types.
+
+    A declared column other than the label that a table lacks is an error; undeclared columns are kept
+    after the declared ones, with the types they are stored with."""
     dictionary = read_table(spark, data_dir, dictionary_table)
-    train_schema = dictionary_schema(dictionary)
-    test_schema = T.StructType([f for f in train_schema.fields if f.name != label])
-    train = read_table(spark, data_dir, "train_snapshots", train_schema)
-    test = read_table(spark, data_dir, "test_snapshots", test_schema)
-    return train, test
+    declared = dictionary_schema(dictionary)
+    without_label = T.StructType([f for f in declared.fields if f.name != label])
+    tables = []
+    for name, schema in (("train_snapshots", declared), ("test_snapshots", without_label)):
+        stored = read_table(spark, data_dir, name).schema
+        absent = [f.name for f in schema.fields if f.name not in stored.names and f.name != label]
+        if absent:
+            raise ValueError(f"{name} lacks declared columns: {', '.join(absent)}")
+        extra = [f for f in stored.fields if f.name not in schema.names]
+        tables.append(read_table(spark, data_dir, name, T.StructType([*schema.fields, *extra])))
+    return tables[0], tables[1]
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

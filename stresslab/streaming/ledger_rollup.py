@@ -1,14 +1,11 @@
 """The ledger rollup kept current from the raw feed read as a stream.
 
 - The feed is read with a declared schema, a bounded number of files per batch.
-- Repeated ``txn_id``s are dropped across batches and restarts by Spark's
-  streaming deduplication, whose state lives in the checkpoint. Its watermark
-  trails the newest ``txn_ts`` by the allowed lateness (20 days), so rows that
-  arrive up to 20 days after they happened still count.
-- Each batch's partial rollup per (customer, period, channel, counterparty) is
-  written under its batch id, so a batch replayed after a failure rewrites the
-  same files (exactly once). The rollup table is then rebuilt from the partials
-  as a new committed version ``v=<batch id>``; readers take the newest one.
+- A ``txn_id`` counts once, however late it comes and in whatever order the files arrive: each batch is
+  compared with the stored transactions of earlier batches, in the months that it touches.
+- A batch's accepted transactions and partial rollup are written under its batch id, so a batch replayed
+  after a failure rewrites the same files (exactly once). Then only the months that it touched are rebuilt
+  from their partials, each as a new committed version ``v=<batch id>``; readers take a month's newest one.
 """
 
 from __future__ import annotations
@@ -21,7 +18,7 @@ from pyspark.sql import types as T
 
 from stresslab import layout
 from stresslab.operators.ledger import normalized_channel, period_index, quarantine_reason
-from stresslab.session import committed_versions
+from stresslab.session import committed_versions, list_dirs
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("txn_id", T.LongType(), False),
@@ -36,14 +33,21 @@ LEDGER_SCHEMA = T.StructType([
 
 # Marks a NULL counterparty inside the partial table; it never counts as a counterparty.
 NO_COUNTERPARTY = -(2 ** 63)
+PARTIAL_COLUMNS = "customer_id string, channel string, cp bigint, volume bigint, total_value double, highest_amount double"
 
 
 def _clean(stream: DataFrame, snapshot_date: dt.date) -> DataFrame:
     kept = stream.select("txn_id", "customer_id", "channel", "amount", "counterparty_id", "txn_ts")
     kept = kept.filter(quarantine_reason().isNull())
     kept = kept.withColumn("month_idx", period_index("txn_ts", snapshot_date)).filter(F.col("month_idx").isNotNull())
-    # Watermarks need TIMESTAMP; the wall-clock time read as UTC keeps its order and distances.
-    return kept.withColumn("channel", normalized_channel()).withColumn("event_ts", F.col("txn_ts").cast("timestamp"))
+    return kept.withColumn("channel", normalized_channel()).drop("txn_ts")
+
+
+def _earlier(spark: SparkSession, folder: str, batch_id: int, months: list[int]) -> DataFrame | None:
+    """Rows stored under ``folder`` by earlier batches for the given months."""
+    if not any(int(name[6:]) < batch_id for name in list_dirs(spark, folder) if name.startswith("batch=")):
+        return None
+    return spark.read.parquet(folder).filter((F.col("batch") < batch_id) & F.col("month_idx").isin(months))
 
 
 def partial_rollup(batch: DataFrame) -> DataFrame:
@@ -65,32 +69,47 @@ def rollup_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def start_rollup(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1,
-                 lateness: str = "20 days", snapshot_date: dt.date = layout.SNAPSHOT_DATE, available_now: bool = True):
+                 snapshot_date: dt.date = layout.SNAPSHOT_DATE, available_now: bool = True):
     """Start the streaming rollup from Parquet files under ``source`` into ``output``.
 
-    ``output/partials/batch=N`` holds each batch's partial rollup and
-    ``output/rollup/v=N`` the table after batch N.
+    ``output/accepted/batch=N`` holds the transactions that batch N counted, ``output/partials/batch=N``
+    their partial rollup and ``output/rollup/month=K/v=N`` the table of month K after batch N.
     """
-    stream = (spark.readStream.schema(LEDGER_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source))
-    deduped = _clean(stream, snapshot_date).withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["txn_id"])
+    stream = _clean(spark.readStream.schema(LEDGER_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source), snapshot_date)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        partial_rollup(batch).write.mode("overwrite").parquet(f"{output}/partials/batch={batch_id}")
-        partials = batch.sparkSession.read.parquet(f"{output}/partials")
-        rollup_from_partials(partials.drop("batch")).write.mode("overwrite").parquet(f"{output}/rollup/v={batch_id}")
-
-    writer = deduped.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+        session = batch.sparkSession
+        months = [r[0] for r in batch.select("month_idx").distinct().collect()]  # six at most
+        if not months:
+            return
+        fresh = batch.dropDuplicates(["txn_id"])
+        counted = _earlier(session, f"{output}/accepted", batch_id, months)
+        if counted is not None:
+            fresh = fresh.join(counted.select("txn_id"), "txn_id", "left_anti")
+        accepted = f"{output}/accepted/batch={batch_id}"
+        fresh.write.mode("overwrite").partitionBy("month_idx").parquet(accepted)
+        rows = session.read.schema(fresh.schema).parquet(accepted)
+        partial_rollup(rows).write.mode("overwrite").partitionBy("month_idx").parquet(f"{output}/partials/batch={batch_id}")
+        schema = f"{PARTIAL_COLUMNS}, batch bigint, month_idx int"
+        partials = session.read.schema(schema).parquet(f"{output}/partials")
+        for month in months:
+            month_rows = partials.filter((F.col("month_idx") == month) & (F.col("batch") <= batch_id))
+            rollup_from_partials(month_rows).write.mode("overwrite").parquet(f"{output}/rollup/month={month}/v={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_rollup(spark: SparkSession, output: str) -> DataFrame:
-    """The newest committed version of the rollup table."""
-    versions = committed_versions(spark, f"{output}/rollup")
-    if not versions:
-        return spark.createDataFrame([], "customer_id string, month_idx int, channel string, volume bigint, "
-                                         "total_value double, highest_amount double, counterparties bigint")
-    return spark.read.parquet(f"{output}/rollup/v={versions[-1]}")
+    """The newest committed version of every month of the rollup table."""
+    paths = []
+    for month in list_dirs(spark, f"{output}/rollup"):
+        versions = committed_versions(spark, f"{output}/rollup/{month}")
+        if versions:
+            paths.append(f"{output}/rollup/{month}/v={versions[-1]}")
+    columns = "customer_id string, month_idx int, channel string, volume bigint, total_value double, highest_amount double, counterparties bigint"
+    return spark.read.schema(columns).parquet(*paths) if paths else spark.createDataFrame([], columns)
 
 
 def replay_as_files(df: DataFrame, folder: str, chunks: int, order_col: str = "ingested_at") -> list[str]:

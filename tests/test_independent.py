@@ -56,22 +56,21 @@ def test_density_curves_match_direct_sum(spark, sf001, train_pd):
         assert np.allclose(mine["x"].to_numpy(), grid)
 
 
-def test_trend_statistics_match_pandas(spark, sf001, train_pd):
-    got = features.month_trend_stats(spark, sf001).toPandas()
-    got = got[got.ID.isin(train_pd.ID)].pivot(index="ID", columns="feature", values="value")
-    for fam in ("paybill_total_value", "daily_avg_bal", "received_senders"):
-        cols = [f"m{k}_{fam}" for k in range(1, 7)]
-        arr = train_pd.set_index("ID")[cols].astype(float).replace([np.inf, -np.inf], np.nan)
-        want = {
-            "mean6": arr.mean(axis=1), "std6": arr.std(axis=1), "min6": arr.min(axis=1), "max6": arr.max(axis=1),
-            "m1_m6_diff": arr[cols[0]] - arr[cols[-1]], "recent3_mean": arr[cols[:3]].mean(axis=1),
-            "old3_mean": arr[cols[3:]].mean(axis=1),
-        }
-        for stat, series in want.items():
-            mine = got[f"{fam}__{stat}"].reindex(series.index)
-            both = mine.notna() & series.notna()
-            assert (mine.isna() == series.isna()).all(), (fam, stat)
-            assert np.allclose(mine[both], series[both], rtol=1e-9), (fam, stat)
+def test_trend_statistics_by_hand(spark):
+    """Months 1 to 6 of one family: complete, with a gap, with an infinity, and empty."""
+    from stresslab.operators.features import month_trend_stats
+
+    inf = math.inf
+    rows = [("full", 6.0, 5.0, 4.0, 3.0, 2.0, 1.0), ("gap", None, 4.0, math.nan, 1.0, None, 3.0),
+            ("endless", inf, 1.0, 1.0, 1.0, 1.0, 1.0), ("empty", *[None] * 6)]
+    table = spark.createDataFrame(rows, "ID string, " + ", ".join(f"m{k}_x double" for k in range(1, 7)))
+    got = {r["ID"]: [r[f"x__{s}"] for s in layout.TREND_STATS] for r in month_trend_stats(table).collect()}
+    # mean, deviation, least, most, first - last, newer half, older half, their gap, their ratio
+    assert got["full"] == pytest.approx([3.5, math.sqrt(3.5), 1, 6, 5, 5, 2, 3, 5 / 3])
+    assert got["gap"][:4] == pytest.approx([8 / 3, math.sqrt(7 / 3), 1, 4]) and got["gap"][4] is None
+    assert got["gap"][5:] == pytest.approx([4, 2, 2, 4 / 3])
+    assert got["endless"] == [inf, None, 1, inf, inf, inf, 1, inf, inf]
+    assert got["empty"] == [None] * 9
 
 
 def test_feature_tables_have_all_rows(spark, sf001):

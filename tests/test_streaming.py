@@ -43,3 +43,16 @@ def test_restart_and_redelivery(spark, sf001):
     final = current_rollup(spark, out)
     assert first < final.agg(F.sum("volume")).first()[0]
     assert _rows(final) == _rows(monthly_channel_rollup(spark, sf001))
+
+
+def test_files_in_any_order(spark, sf001):
+    """A file of December after one of June, and one file twice: nothing is late and nothing counts twice."""
+    root = tempfile.mkdtemp(prefix="stresslab-stream-test-")
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(os.path.join(sf001, "txn_ledger.parquet"))
+    chunks = replay_as_files(ledger, os.path.join(root, "staged"), chunks=6, order_col="txn_ts")
+    feed, out, ckpt = (os.path.join(root, name) for name in ("feed", "out", "ckpt"))
+    for part in ([5, 2], [0, 4, 2], [3, 1]):
+        for i in part:
+            spark.read.parquet(chunks[i]).write.parquet(os.path.join(feed, f"{len(os.listdir(feed)) if os.path.isdir(feed) else 0}-{i}"))
+        start_rollup(spark, os.path.join(feed, "*"), out, ckpt).awaitTermination()
+    assert _rows(current_rollup(spark, out)) == _rows(monthly_channel_rollup(spark, sf001))
