@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 100_000
+LEAST_BUCKETS = 32
 
 
 def number_rows(rows: DataFrame, group: str, key: str, out: str, counted: DataFrame | None = None) -> DataFrame:
@@ -16,9 +17,9 @@ def number_rows(rows: DataFrame, group: str, key: str, out: str, counted: DataFr
     bucket give each bucket its first number. ``rows`` must give the same rows each time it is read.
     ``counted`` may hold the same groups and keys more cheaply."""
     counted = rows if counted is None else counted
-    buckets = max(1, -(-counted.count() // ROWS_PER_BUCKET))
+    buckets = max(LEAST_BUCKETS, -(-counted.count() // ROWS_PER_BUCKET))
     width = 2**63 // buckets + 1
-    bucket = F.floor(F.col(key) / F.lit(width)) if buckets > 1 else F.lit(0).cast("long")
+    bucket = F.expr(f"`{key}` div {width}L")
     before = Window.partitionBy(group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     firsts = (counted.select(group, bucket.alias("__bucket")).groupBy(group, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
               .select(F.col(group).alias("__group"), F.col("__bucket").alias("__of"), F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__first")))
