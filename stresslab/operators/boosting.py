@@ -229,11 +229,13 @@ def fit_boosted(train: DataFrame, config: BoostConfig, valid: DataFrame | None =
 
 
 def fit_fixed_rounds(train: DataFrame, config: BoostConfig):
-    """MLlib ``GBTClassifier`` for a fixed round count on every row (no validation)."""
+    """MLlib ``GBTClassifier`` for a fixed round count on every row (no validation).
+
+    Trees this shallow are cheaper to send to the rows than a cached node id per row is to keep current."""
     gbt = GBTClassifier(featuresCol="features", labelCol="y", maxIter=config.rounds, maxDepth=config.max_depth,
                         stepSize=config.learning_rate, seed=config.seed, maxBins=config.max_bins,
                         minInstancesPerNode=config.min_rows_per_leaf, subsamplingRate=config.row_share,
-                        lossType="logistic", cacheNodeIds=True, checkpointInterval=10)
+                        lossType="logistic", cacheNodeIds=False, checkpointInterval=10)
     return gbt.fit(cut_lineage(train.select("features", F.col("y").cast("double").alias("y"))))
 
 
