@@ -41,7 +41,7 @@ def _bucketed(df: DataFrame, order_col: str, rows: int, rows_per_bucket: int) ->
         return df.withColumn("__bucket", F.lit(0.0))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.select(F.col(order_col).cast("double").alias("__o")).approxQuantile("__o", probs, 1.0 / (4 * buckets))
-    splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None and not math.isnan(c))) + [float("inf")]
+    splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None and math.isfinite(c))) + [float("inf")]
     staged = df.withColumn("__o", F.col(order_col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="__o", outputCol="__bucket", handleInvalid="keep").transform(staged)
     return bucketed.drop("__o")
@@ -157,6 +157,21 @@ def approx_percentile_rank(df: DataFrame, score: str, out: str | None = None, gr
     return staged.select(*df.columns, F.when(F.col(score).isNotNull(), est).alias(out))
 
 
+def row_positions(df: DataFrame, order: list[F.Column], out: str = "position") -> DataFrame:
+    """Adds each row's 1-based place in a total order, ties included.
+
+    The rows are range-partitioned and sorted; a row's place is its place in its partition plus the rows of
+    the partitions before it, so only one count a partition is gathered."""
+    in_partition = F.lit((1 << 33) - 1)
+    placed = cut_lineage(df.orderBy(*order).withColumn("__place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("__part", F.shiftright("__place", 33))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("__part").count().select(
+        "__part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__offset"))
+    return placed.join(F.broadcast(offsets), "__part").select(
+        *df.columns, (F.col("__place").bitwiseAND(in_partition) + F.col("__offset") + 1).alias(out))
+
+
 def hash_order(id_col: str, seed: int) -> F.Column:
     """A 60-bit number from ``md5(seed:id)``: a seeded order that depends only on the id."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))

@@ -10,6 +10,7 @@ that share a job's models do not fit them again.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ FAST = [
     BoostConfig("fast_1", max_depth=7, learning_rate=0.08, rounds=900, seed=42, patience=None),
     BoostConfig("fast_2", max_depth=8, learning_rate=0.07, rounds=1100, seed=43, patience=None),
 ]
-LEDGER_MODEL = BoostConfig("ledger", max_depth=6, learning_rate=0.08, rounds=200, seed=44, patience=None)
+MIN_ROUNDS = 250  # the least round count that a fit without early stopping is given
 
 _RESULTS: dict[tuple[str, str, str], dict] = {}
 
@@ -140,8 +141,9 @@ def full_stack_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     train_f, test_f = full_features(spark, data_dir, flow_trends=True)
     frames_1 = model_inputs(train_f, test_f, "target")
     frames_2 = model_inputs(train_f, test_f, "ordinal")
-    m1 = fit_boosted(frames_1["train"], FULL_MODEL_1, frames_1["valid"])
-    m2 = fit_boosted(frames_2["train"], FULL_MODEL_2, frames_2["valid"])
+    with ThreadPoolExecutor(2) as pool:  # the fits are independent; Spark runs their jobs side by side
+        m1, m2 = pool.map(lambda fit: fit_boosted(fit[0]["train"], fit[1], fit[0]["valid"]),
+                          [(frames_1, FULL_MODEL_1), (frames_2, FULL_MODEL_2)])
     valid = _scores(m1, frames_1["valid"], "v1").join(_scores(m2, frames_2["valid"], "v2").drop("y"), layout.ID)
     test = _scores(m1, frames_1["test"], "p1").join(_scores(m2, frames_2["test"], "p2").drop("y"), layout.ID)
     valid, test = cut_lineage(valid), cut_lineage(test)
@@ -200,15 +202,28 @@ def boosted_sampled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                                  F.lit(full["models"][1].kept).cast("int").alias("trees"))
 
 
-def ensemble_job(spark: SparkSession, data_dir: str, out_dir: str, track_curve: bool = True) -> dict:
+def ensemble_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Vector frames of the 467 features, split into training, validation and test rows."""
+    return _memo(_key(spark, data_dir, "ensemble frames"),
+                 lambda: model_inputs(*full_features(spark, data_dir, flow_trends=False), "target"))
+
+
+def ensemble_model(spark: SparkSession, data_dir: str, number: int):
+    """One early-stopped model of the ensemble. Each is kept by itself, so a query fits only what it needs."""
+    def build():
+        frames = ensemble_frames(spark, data_dir)
+        return fit_boosted(frames["train"], ENSEMBLE[number], frames["valid"], track_train_loss=ENSEMBLE[number].name == "m3")
+    return _memo(_key(spark, data_dir, f"ensemble model {number}"), build)
+
+
+def ensemble_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Three early-stopped models on the 467 features, a logistic stacker and a searched three-way rank blend."""
-    train_f, test_f = full_features(spark, data_dir, flow_trends=False)
-    frames = model_inputs(train_f, test_f, "target")
+    frames = ensemble_frames(spark, data_dir)
     eps = 1e-7
-    models, valid, test = [], None, None
-    for i, cfg in enumerate(ENSEMBLE, start=1):
-        model = fit_boosted(frames["train"], cfg, frames["valid"], track_train_loss=track_curve and cfg.name == "m3")
-        models.append(model)
+    with ThreadPoolExecutor(len(ENSEMBLE)) as pool:
+        models = list(pool.map(lambda number: ensemble_model(spark, data_dir, number), range(len(ENSEMBLE))))
+    valid, test = None, None
+    for i, model in enumerate(models, start=1):
         v = _scores(model, frames["valid"], f"v{i}")
         p = _scores(model, frames["test"], f"p{i}").drop("y")
         valid = v if valid is None else valid.join(v.drop("y"), layout.ID)
@@ -228,7 +243,7 @@ def ensemble_job(spark: SparkSession, data_dir: str, out_dir: str, track_curve:
         layout.ID, layout.SCORE_LOGLOSS, layout.SCORE_RAUC))
     summaries = []
     for i, (cfg, model) in enumerate(zip(ENSEMBLE, models), start=1):
-        s = _model_summary(model, valid.withColumnRenamed(f"v{i}", "s"), "s", eps, cfg.rounds, floor=250)
+        s = _model_summary(model, valid.withColumnRenamed(f"v{i}", "s"), "s", eps, cfg.rounds, floor=MIN_ROUNDS)
         summaries.append((cfg.name, cfg.metric, s))
     write_score_file(scores.select(layout.ID, layout.SCORE_LOGLOSS, layout.SCORE_RAUC), f"{out_dir}/scores")
     write_score_file(alt, f"{out_dir}/scores_alt")
@@ -237,7 +252,12 @@ def ensemble_job(spark: SparkSession, data_dir: str, out_dir: str, track_curve:
          for name, metric, s in summaries],
         "model string, metric string, valid_auc double, valid_logloss double, best_iteration bigint, trees_fitted bigint")
     write_json_report(report, f"{out_dir}/model_report")
-    return {"scores": scores, "alt": alt, "models": models, "summaries": summaries, "weights": weights}
+    stacked = auc_and_logloss(valid.withColumn("s", stacker.probability()), "y", "s", eps).first()
+    blend = spark.createDataFrame(
+        [(stacked["logloss"], weights["auc"], weights["w1"], weights["w2"], weights["w3"])],
+        "stacked_logloss double, rank_blend_auc double, w1 double, w2 double, w3 double")
+    write_json_report(blend, f"{out_dir}/blend_report")
+    return {"scores": scores, "alt": alt, "models": models, "summaries": summaries, "blend": blend}
 
 
 def _ensemble(spark: SparkSession, data_dir: str) -> dict:
@@ -252,6 +272,11 @@ def ensemble_alternate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ensemble(spark, data_dir)["alt"]
 
 
+def ensemble_blend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation log loss of the stacked score, AUC of the rank blend, and the rank weights applied to the test rows."""
+    return _ensemble(spark, data_dir)["blend"]
+
+
 def best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     ens = _ensemble(spark, data_dir)
     rows = [(name, metric, s["best_iteration_raw"], s["trees_fitted"], s["best_iteration"]) for name, metric, s in ens["summaries"]]
@@ -313,6 +338,22 @@ def boosted_fixed_rounds_scores(spark: SparkSession, data_dir: str) -> DataFrame
     return _fast_scores(spark, data_dir, 0).select(layout.ID, F.col("p1").alias("probability"))
 
 
+def ledger_rounds(spark: SparkSession, data_dir: str) -> dict:
+    """Round count for the raw-feed model: the ensemble's third model has its settings and stops early on a holdout."""
+    def build() -> dict:
+        model = ensemble_model(spark, data_dir, 2)
+        valid = _scores(model, ensemble_frames(spark, data_dir)["valid"], "s")
+        return _model_summary(model, valid, "s", 1e-7, ENSEMBLE[2].rounds, floor=MIN_ROUNDS)
+    return _memo(_key(spark, data_dir, "ledger rounds"), build)
+
+
+def score_ledger_customers_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    found = ledger_rounds(spark, data_dir)
+    row = (found["best_iteration_raw"], found["trees_fitted"], found["best_iteration"], found["valid_auc"], found["valid_logloss"])
+    return spark.createDataFrame(
+        [row], "best_iteration int, trees_fitted int, rounds int, valid_auc double, valid_logloss double")
+
+
 def ledger_scoring_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Build snapshots from the raw feed, fit on the labelled snapshots, score every profiled customer."""
     built_path = f"{out_dir}/built_snapshots"
@@ -322,7 +363,8 @@ def ledger_scoring_job(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     train_f = clean_features(build_features(train))
     built_f = clean_features(build_features(built))
     frames = model_inputs(train_f, built_f, "target", validate=False)
-    model = fit_boosted(frames["train"], LEDGER_MODEL)
+    rounds = ledger_rounds(spark, data_dir)["best_iteration"]
+    model = fit_boosted(frames["train"], replace(ENSEMBLE[2], name="ledger", rounds=rounds, patience=None))
     scores = model.predict(frames["test"], out="stress_probability").select(
         F.col(layout.ID).alias("customer_id"), "stress_probability")
     scores.write.mode("overwrite").parquet(f"{out_dir}/scores")
