@@ -364,9 +364,9 @@ def ledger_scoring_job(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     built_f = clean_features(build_features(built))
     frames = model_inputs(train_f, built_f, "target", validate=False)
     rounds = ledger_rounds(spark, data_dir)["best_iteration"]
-    model = fit_boosted(frames["train"], replace(ENSEMBLE[2], name="ledger", rounds=rounds, patience=None))
-    scores = model.predict(frames["test"], out="stress_probability").select(
-        F.col(layout.ID).alias("customer_id"), "stress_probability")
+    model = fit_fixed_rounds(frames["train"], replace(ENSEMBLE[2], name="ledger", rounds=rounds, patience=None))
+    scores = model.transform(frames["test"]).select(
+        F.col(layout.ID).alias("customer_id"), probability_of_one().alias("stress_probability"))
     scores.write.mode("overwrite").parquet(f"{out_dir}/scores")
     return spark.read.parquet(f"{out_dir}/scores")
 
