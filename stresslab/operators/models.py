@@ -26,6 +26,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def risk_drivers(standardized: DataFrame, id_col: str, terms: dict[str, tuple[str, float]], top: int = 5) -> DataFrame:
+    """Per row, the ``top`` terms that add most to the log-odds, largest first, ties by name.
+
+    ``terms`` maps each input column to its shown name and coefficient. Only contributions above 0 are
+    listed, so a row can have fewer. Every row is worked out by itself, without a shuffle."""
+    parts = F.array(*[F.struct((F.col(c) * F.lit(-float(beta))).alias("less"), F.lit(name).alias("term"))
+                      for c, (name, beta) in terms.items()])
+    ranked = F.slice(F.array_sort(F.filter(parts, lambda part: part["less"] < 0)), 1, top)
+    return standardized.select(id_col, F.posexplode(ranked).alias("place", "part")).select(
+        id_col, (F.col("place") + 1).alias("position"), F.col("part.term").alias("term"),
+        (-F.col("part.less")).alias("contribution"))
+
+
 @dataclass
 class LogisticFit:
     """Fitted coefficients of a logistic regression, by input name."""

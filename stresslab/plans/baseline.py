@@ -18,7 +18,7 @@ from stresslab import layout
 from stresslab.functions.columns import threshold_label
 from stresslab.operators import metrics as M
 from stresslab.operators import prep as P
-from stresslab.operators.models import LogisticFit, fit_logistic
+from stresslab.operators.models import LogisticFit, fit_logistic, risk_drivers
 from stresslab.operators.ranking import cumulative_before, hash_order
 from stresslab.operators.scores import attach_scores
 from stresslab.plans.common import numeric_features, snapshots, stored
@@ -112,6 +112,14 @@ def score_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("probability").alias(layout.SCORE_RAUC))
 
 
+def customer_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five inputs that raise each test customer's stress probability most, so that staff see why one is flagged."""
+    model = full_fit(spark, data_dir)
+    terms = {c: (model.names[c], beta) for c, beta in zip(model.fit.features, model.fit.coefficients)}
+    standardized = cut_lineage(model.standardized(snapshots(spark, data_dir)[1], [layout.ID]))
+    return risk_drivers(standardized, layout.ID, terms)
+
+
 def baseline_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, scored = split_fit(spark, data_dir)
     pred = scored.withColumn("__pred", threshold_label("probability", 0.5))

@@ -360,8 +360,9 @@ def ledger_scoring_job(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     built_snapshots(spark, data_dir).write.mode("overwrite").parquet(built_path)
     built = spark.read.parquet(built_path)
     train, _ = snapshots(spark, data_dir)
-    train_f = clean_features(build_features(train))
-    built_f = clean_features(build_features(built))
+    # Cut here, or the planner inlines the stacked feature expressions into every encoded column.
+    train_f = cut_lineage(clean_features(build_features(train)))
+    built_f = cut_lineage(clean_features(build_features(built)))
     frames = model_inputs(train_f, built_f, "target", validate=False)
     rounds = ledger_rounds(spark, data_dir)["best_iteration"]
     model = fit_fixed_rounds(frames["train"], replace(ENSEMBLE[2], name="ledger", rounds=rounds, patience=None))

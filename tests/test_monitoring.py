@@ -9,6 +9,7 @@ import pytest
 from oracle_support import assert_matches, duck
 from pyspark.sql import functions as F
 from stresslab.operators.monitoring import calibration, decile_backtest, drift
+from stresslab.operators.models import risk_drivers
 from stresslab.operators.ranking import row_positions
 from stresslab.plans import monitoring
 
@@ -51,6 +52,13 @@ def test_positions_follow_the_order_over_many_partitions(spark):
     assert sorted(r["position"] for r in rows) == list(range(1, 5001))
 
 
+def test_risk_drivers_list_positive_terms_in_order(spark):
+    df = spark.createDataFrame([("a", 1.0, 2.0, -1.0), ("b", -1.0, 0.0, 3.0), ("c", 4.0, 1.0, -2.0)], "ID string, x double, y double, z double")
+    rows = risk_drivers(df, "ID", {"x": ("x", 1.0), "y": ("balance", 0.5), "z": ("z", -2.0)}, top=2).collect()
+    assert sorted(tuple(r) for r in rows) == [
+        ("a", 1, "z", 2.0), ("a", 2, "balance", 1.0), ("c", 1, "x", 4.0), ("c", 2, "z", 4.0)]
+
+
 def test_backtest_deciles(spark):
     people = [(f"c{i:02d}", round(0.9 - (i // 3) * 0.05, 2), int(i in (0, 2, 5, 20))) for i in range(23)]
     df = spark.createDataFrame(people, "id string, p double, y int")
