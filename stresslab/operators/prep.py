@@ -94,7 +94,8 @@ def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:
     values = long_values(df, cols)
     counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
     cum = cumulative_before(counts, "value", ["cnt"], ["column_name"])
-    totals = counts.groupBy("column_name").agg(F.sum("cnt").alias("m"))
+    # Read off the ranked table, which is stored; ``counts`` would scan the input again.
+    totals = cum.groupBy("column_name").agg(F.sum("cnt").alias("m"))
     cum = cum.join(F.broadcast(totals), "column_name")
     lo = F.floor((F.col("m") + 1) / 2)
     hi = F.ceil((F.col("m") + 1) / 2)

@@ -96,7 +96,8 @@ def rank_parts(df: DataFrame, score: str, group_cols: list[str] | None = None) -
     group_cols = list(group_cols or [])
     counts = df.filter(F.col(score).isNotNull()).groupBy(*group_cols, score).agg(F.count(F.lit(1)).alias("__cnt"))
     cum = cumulative_before(counts, score, ["__cnt"], group_cols)
-    totals = counts.groupBy(*group_cols).agg(F.sum("__cnt").alias("n"))
+    # Read off the ranked table, which is stored; ``counts`` would run the input's plan again.
+    totals = cum.groupBy(*group_cols).agg(F.sum("__cnt").alias("n"))
     if group_cols:
         cum = join_null_safe(cum, totals, group_cols)
     else:
