@@ -129,17 +129,18 @@ def kept_period_rows(ledger: DataFrame, snapshot_date: dt.date = layout.SNAPSHOT
 
 
 def monthly_channel_rollup(ledger: DataFrame, snapshot_date: dt.date = layout.SNAPSHOT_DATE,
-                           approx_rsd: float | None = None) -> DataFrame:
+                           sketch_bits: int | None = None) -> DataFrame:
     """Per (customer_id, month_idx, channel): volume, total_value, highest_amount, counterparties.
 
-    With ``approx_rsd`` the distinct counterparties come from a HyperLogLog++ sketch
-    with that relative standard deviation instead of an exact distinct count.
+    With ``sketch_bits`` the distinct counterparties are estimated by a sketch of at most
+    2 ** ``sketch_bits`` registers. Sketches start as short lists, so the many groups with
+    few counterparties stay small and exact.
     """
     kept = kept_period_rows(ledger, snapshot_date)
-    if approx_rsd is None:
+    if sketch_bits is None:
         distinct = F.countDistinct("counterparty_id")
     else:
-        distinct = F.approx_count_distinct("counterparty_id", rsd=approx_rsd)
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg("counterparty_id", F.lit(sketch_bits)))
     return kept.groupBy("customer_id", "month_idx", "channel").agg(
         F.count(F.lit(1)).alias("volume"),
         F.sum("amount").alias("total_value"),

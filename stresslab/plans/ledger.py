@@ -40,8 +40,8 @@ def monthly_channel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rollup with counterparties from HyperLogLog++ at 1% relative standard deviation."""
-    rollup = L.monthly_channel_rollup(stored(spark, data_dir, "txn_ledger"), approx_rsd=0.01)
+    """The rollup with counterparties estimated from sketches with a standard error under 1%."""
+    rollup = L.monthly_channel_rollup(stored(spark, data_dir, "txn_ledger"), sketch_bits=14)
     return rollup.select("customer_id", "month_idx", "channel", "counterparties")
 
 
