@@ -3,9 +3,10 @@
 MLlib's ``GBTClassifier`` cannot resume a fit and has no patience-based stop,
 so early-stopped models are grown here one MLlib regression tree per round:
 each tree fits the Newton targets ``(y - p) / (p (1 - p))`` with weights
-``p (1 - p)``, so a leaf's value is a Newton step on the log loss. With row or
-feature sampling a round grows a one-tree random forest without bootstrap
-(``subsamplingRate`` of the rows, ``featureSubsetStrategy`` per node).
+``p (1 - p)``, so a leaf's value is a Newton step on the log loss. With row
+sampling a round grows a one-tree random forest without bootstrap. With feature
+sampling the features that a tree may not use are zeroed for its fit: a constant
+feature is never split on, and the tree still reads the full vector.
 
 Validation quality is measured in batches: each batch ends exactly where
 patience could next run out, so the loop fits exactly the trees that
@@ -18,10 +19,12 @@ Fixed-round models without validation use ``GBTClassifier`` directly.
 from __future__ import annotations
 
 import math
+import random
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,13 +102,25 @@ def assemble(df: DataFrame, feature_cols: list[str], keep: list[str], out: str =
 def _tree_learner(config: BoostConfig, round_index: int):
     common = dict(maxDepth=config.max_depth, minInstancesPerNode=config.min_rows_per_leaf, maxBins=config.max_bins,
                   labelCol="__z", weightCol="__w", featuresCol="features", seed=config.seed + round_index)
-    if config.row_share < 1.0 or config.feature_share < 1.0:
-        return RandomForestRegressor(numTrees=1, bootstrap=False, subsamplingRate=config.row_share,
-                                     featureSubsetStrategy=str(config.feature_share) if config.feature_share < 1.0 else "all",
+    if config.row_share < 1.0:
+        return RandomForestRegressor(numTrees=1, bootstrap=False, subsamplingRate=config.row_share, featureSubsetStrategy="all",
                                      **common)
     return DecisionTreeRegressor(**common)
 
 
+def tree_features(config: BoostConfig, round_index: int, n_features: int) -> list[int]:
+    """The features that one tree may split on: a seeded sample without repeats."""
+    picked = max(1, round(config.feature_share * n_features))
+    return sorted(random.Random(config.seed + round_index).sample(range(n_features), picked))
+
+
+def _hide_features(df: DataFrame, config: BoostConfig, round_index: int, n_features: int) -> DataFrame:
+    used = set(tree_features(config, round_index, n_features))
+    shown = [float(j in used) for j in range(n_features)]
+    mask = ElementwiseProduct(scalingVec=Vectors.dense(shown), inputCol="features", outputCol="__shown")
+    return mask.transform(df).drop("features").withColumnRenamed("__shown", "features")
+
+
 def _single_tree(model):
     return model.trees[0] if hasattr(model, "trees") else model
 
@@ -171,6 +186,7 @@ def fit_boosted(train: DataFrame, config: BoostConfig, valid: DataFrame | None =
         vdata = cut_lineage(valid.select("features", F.col("y").cast("double").alias("y"),
                                          F.lit(model.base).alias("F0")))
     stopping = valid is not None and config.patience is not None
+    n_features = data.first()["features"].size if config.feature_share < 1.0 else 0
     best, best_index = None, -1
     previous = None
     t = 0
@@ -185,6 +201,8 @@ def fit_boosted(train: DataFrame, config: BoostConfig, valid: DataFrame | None =
             p = sigmoid("F")
             w = F.greatest(p * (1 - p), F.lit(1e-12))
             staged = data.select("features", "y", "F", "F0", ((F.col("y") - p) / w).alias("__z"), w.alias("__w"))
+            if config.feature_share < 1.0:
+                staged = _hide_features(staged, config, t + j, n_features)
             tree = _single_tree(_tree_learner(config, t + j).fit(staged))
             new_trees.append(tree)
             # The fit has read ``data`` into the cache, so the frame before it can go.
@@ -237,17 +255,3 @@ def fit_fixed_rounds(train: DataFrame, config: BoostConfig):
                         minInstancesPerNode=config.min_rows_per_leaf, subsamplingRate=config.row_share,
                         lossType="logistic", cacheNodeIds=False, checkpointInterval=10)
     return gbt.fit(cut_lineage(train.select("features", F.col("y").cast("double").alias("y"))))
-
-
-def best_from_curve(curve: list[dict], metric: str) -> int:
-    """The 0-based iteration with the best validation metric, earliest on ties."""
-    best, idx = None, 0
-    for r in curve:
-        if metric == "logloss":
-            if best is None or r["valid_logloss"] < best:
-                best, idx = r["valid_logloss"], r["iteration"]
-        else:
-            v = r.get("valid_auc_num")
-            if v is not None and (best is None or v > best):
-                best, idx = v, r["iteration"]
-    return idx
