@@ -3,7 +3,8 @@
 JOB is one of ``full`` (two early-stopped boosted models, stacker and tuned rank blend),
 ``ensemble`` (three boosted models), ``fast`` (two fixed-round models), ``baseline``
 (logistic regression with profiles and importance), ``ledger-scores`` (score raw-feed
-customers), ``clean-ledger`` (validate and deduplicate the feed) and
+customers), ``fill-snapshots`` (missing numbers replaced by train medians),
+``clean-ledger`` (validate and deduplicate the feed) and
 ``build-snapshots`` (roll the raw feed up into snapshots). DATA_DIR holds one
 Parquet file per table; the job writes its outputs under OUT_DIR.
 """
@@ -15,7 +16,7 @@ import json
 
 
 def main(argv: list[str] | None = None) -> dict:
-    from stresslab.plans import baseline, ledger, scoring
+    from stresslab.plans import baseline, ledger, preparation, scoring
     from stresslab.session import build_session
 
     jobs = {
@@ -24,6 +25,7 @@ def main(argv: list[str] | None = None) -> dict:
         "fast": scoring.fast_job,
         "baseline": baseline.baseline_job,
         "ledger-scores": scoring.ledger_scoring_job,
+        "fill-snapshots": preparation.fill_snapshots_job,
         "clean-ledger": ledger.load_clean_ledger_job,
         "build-snapshots": lambda spark, data, out: {"snapshots": ledger.build_snapshots_job(spark, data, f"{out}/snapshots")},
     }

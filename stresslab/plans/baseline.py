@@ -143,35 +143,31 @@ def baseline_test_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_importance_table(model: Baseline, valid: DataFrame, repeats: int = 10, seed: int = 42) -> DataFrame:
     """Mean drop in validation accuracy when one input's values are shuffled among the rows.
 
-    For each (input, repeat) the rows are put in a seeded hash order, and each row
-    takes the input's value from the row at the same position of the id order: a
-    permutation built from exact global ranks, with no row collected. The model is
-    linear, so the shuffled margin is the row's margin plus ``beta * (donor - own)``.
+    Each repeat draws one permutation: the rows are put in a seeded hash order, and each
+    row's donor is the row at the same position of the id order. The donor lends one
+    input at a time, so a repeat costs one join of plain rows, whatever the number of
+    inputs. The model is linear: the shuffled margin is the margin plus ``beta * (donor - own)``.
     """
     std = cut_lineage(model.standardized(valid, [layout.ID, layout.LABEL]))
     inputs = list(model.scale)
     beta = dict(zip(model.fit.features, model.fit.coefficients))
     base = std.select(layout.ID, layout.LABEL, model.fit.margin().alias("margin"),
-                      *[F.col(c) for c in inputs])
+                      F.array(*[F.col(c) for c in inputs]).alias("own"))
     base = base.withColumn("__h", hash_order(layout.ID, seed)).withColumn("__one", F.lit(1))
     pos = cumulative_before(base, "__h", ["__one"]).withColumnRenamed("before___one", "pos")
     pos = cut_lineage(pos)
     correct = (threshold_label(F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin"))), 0.5) == F.col(layout.LABEL)).cast("double")
     baseline_acc = pos.agg(F.avg(correct)).first()[0]
-    entries = ", ".join(f"named_struct('j', {j}, 'name', '{c}', 'beta', {float(beta[c])!r}D, 'own', `{c}`)"
-                        for j, c in enumerate(inputs))
-    long = pos.selectExpr(layout.ID, layout.LABEL, "margin", "pos", f"inline(array({entries}))")
-    donors = long.select("j", F.col("pos").alias("dpos"), F.col("own").alias("donor"))
-    trials = long.select("*", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("r"))
-    trials = trials.withColumn("__k", F.xxhash64(F.lit(seed), F.col("j"), F.col("r"), F.col(layout.ID)))
-    trials = trials.withColumn("__one", F.lit(1))
-    ranked = cumulative_before(trials, "__k", ["__one"], ["j", "r"]).withColumnRenamed("before___one", "dpos")
-    paired = ranked.join(donors, ["j", "dpos"])
-    shuffled = F.col("margin") + F.col("beta") * (F.col("donor") - F.col("own"))
-    hit = ((shuffled >= 0).cast("int") == F.col(layout.LABEL)).cast("double")
-    acc = paired.groupBy("j", "name", "r").agg(F.avg(hit).alias("acc"))
-    out = acc.groupBy("j", "name").agg((F.lit(baseline_acc) - F.avg("acc")).alias("importance"),
-                                      F.stddev_pop(F.lit(baseline_acc) - F.col("acc")).alias("importance_std"))
+    trials = pos.select(layout.ID, layout.LABEL, "margin", "own", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("r"))
+    order = trials.select("r", layout.ID, F.xxhash64(F.lit(seed), F.col("r"), F.col(layout.ID)).alias("__k"), F.lit(1).alias("__one"))
+    drawn = cumulative_before(order, "__k", ["__one"], ["r"]).select("r", layout.ID, F.col("before___one").alias("pos"))
+    paired = trials.join(drawn, ["r", layout.ID]).join(pos.select("pos", F.col("own").alias("donor")), "pos")
+    hits = [F.expr(f"avg(IF(CAST(margin + {float(beta[c])!r}D * (donor[{j}] - own[{j}]) >= 0 AS INT) = {layout.LABEL}, 1D, 0D))").alias(f"h{j}")
+            for j, c in enumerate(inputs)]
+    entries = ", ".join(f"named_struct('name', '{c}', 'acc', h{j})" for j, c in enumerate(inputs))
+    acc = cut_lineage(paired.groupBy("r").agg(*hits)).selectExpr("r", f"inline(array({entries}))")
+    out = acc.groupBy("name").agg((F.lit(baseline_acc) - F.avg("acc")).alias("importance"),
+                                  F.stddev_pop(F.lit(baseline_acc) - F.col("acc")).alias("importance_std"))
     names = model.names
     lookup = valid.sparkSession.createDataFrame([(c, names[c]) for c in inputs], "name string, feature string")
     return out.join(F.broadcast(lookup), "name").select("feature", "importance", "importance_std")
@@ -204,7 +200,7 @@ def baseline_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
         "test_evaluation": baseline_test_evaluation(spark, data_dir),
     }
     paths = {name: write_table(df, f"{out_dir}/{name}") for name, df in outputs.items()}
-    scores, _ = attach_scores(score_template(spark, data_dir), score_logistic_baseline(spark, data_dir))
+    scores, unscored = attach_scores(score_template(spark, data_dir), score_logistic_baseline(spark, data_dir))
     paths["scores"] = write_score_file(scores, f"{out_dir}/scores")
+    paths["unscored_ids"] = write_table(unscored, f"{out_dir}/unscored_ids")
     return paths
-

@@ -11,6 +11,7 @@ from stresslab.operators.features import to_long, union_snapshots
 from stresslab.functions.trend import q
 from stresslab.operators.profile import missing_by_column
 from stresslab.plans.common import numeric_features, snapshots, stored
+from stresslab.sources.sinks import write_table
 
 
 def coerce_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +42,12 @@ def impute_train_medians(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(filled, F.col("filled_test")).otherwise(F.lit(0)).cast("bigint").alias("filled_test"))
 
 
-def impute_both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Both snapshot tables with missing numeric cells filled by the train medians."""
+def fill_snapshots_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write both snapshot tables with missing numeric cells filled by the train medians."""
     train, test = snapshots(spark, data_dir)
     medians = fitted_medians(train)
-    return P.impute(train, medians), P.impute(test, medians)
+    return {name: write_table(P.impute(df, medians), f"{out_dir}/{name}")
+            for name, df in (("train_snapshots", train), ("test_snapshots", test))}
 
 
 def approx_train_medians(spark: SparkSession, data_dir: str) -> DataFrame:
