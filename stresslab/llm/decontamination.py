@@ -79,19 +79,24 @@ def _anchors(items: DataFrame) -> DataFrame:
 def _anchored(text: str, anchors: DataFrame) -> F.Column:
     """Places of a text whose shingle may be an anchor, each with the words of the text.
 
-    A byte map with a mark at the hash slot of every anchor thins the places out before rows are made of
-    them; a wrong mark costs a row that the join on the shingle drops. One expression holds it all, so
-    that the optimizer cannot copy the word array into the inner loops."""
+    A byte map with marks at the two hash slots of every anchor thins the places out before rows are made
+    of them; a place with both marks by chance, fewer than one in 1,000, costs a row that the join on the
+    shingle drops. The map is part of the plan, of which Spark's driver keeps several copies, so it is kept
+    small. One expression holds it all, so that the optimizer cannot copy the word array into the inner loops."""
     shingles = np.array([r["shingle"] for r in anchors.select("shingle").distinct().collect()], np.int64)
-    slots = 1 << min(26, max(16, (1024 * len(shingles)).bit_length()))
+    slots = 1 << min(26, max(16, (64 * len(shingles)).bit_length()))
     marks = np.zeros(slots, np.uint8)
     marks[shingles % slots] = 1
+    marks[(shingles >> 32) % slots] = 1
     marked = F.lit(marks.tobytes())
 
-    def may_be_anchor(place: F.Column) -> F.Column:
-        slot = F.pmod(place["shingle"], F.lit(slots)).cast("int")
+    def has_mark(number: F.Column) -> F.Column:
+        slot = F.pmod(number, F.lit(slots)).cast("int")
         return F.substring(marked, slot + 1, F.lit(1)) == F.lit(b"\x01")
 
+    def may_be_anchor(place: F.Column) -> F.Column:
+        return has_mark(place["shingle"]) & has_mark(F.shiftright(place["shingle"], 32))
+
     def places(bound: F.Column) -> F.Column:
         numbered = F.transform(bound["hashes"], lambda x, i: F.struct(i.alias("at"), x.alias("shingle")))
         return F.transform(F.filter(numbered, may_be_anchor),
