@@ -210,8 +210,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAM
              .groupBy("stem").agg(F.sum("t").alias("t"), F.sum("c").alias("c"), F.count(F.lit(1)).alias("n_words"),
                                   F.min("word").alias("low"), F.max("word").alias("high")))
     chance = math.log(max(2, vocabulary.count())) + 5  # so many candidates are tried
-    rows = (stems.where((F.col("t") >= 3) & (F.col("t") > 4 * share * (F.col("t") + F.col("c"))))
-            .orderBy(F.desc(F.col("t") - F.col("c")), "stem").limit(MAX_TERMS).collect())
+    # Rates within each class, so that the sizes of the classes do not matter.
+    in_toxic, in_clean = F.col("t") / n_toxic, F.col("c") / n_clean
+    rows = (stems.where((F.col("t") >= 3) & (in_toxic > 4 * in_clean))
+            .orderBy(F.desc(in_toxic - in_clean), "stem").limit(MAX_TERMS).collect())
     learned: dict[str, tuple[bool, float]] = {}
     for r in sorted(rows, key=lambda r: len(r["stem"])):
         weight = _log_odds(r["t"], r["c"], n_toxic, n_clean)

@@ -77,6 +77,13 @@ def test_toxicity_learns_terms_and_spares_quotations(spark):
     assert toxicity.score_toxicity(_empty(spark), toxicity.fit_toxicity(_empty(spark), _empty(spark, "doc_id long, toxic int"))).count() == 0
 
 
+def test_toxicity_learns_terms_from_balanced_classes(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(_prose(rng, 40) + ["grumble"] * (i % 2)), i % 2) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert "grumble" in toxicity.fit_toxicity(table, table).terms
+
+
 def test_near_duplicates_match_brute_force(spark, docs):
     got = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in near_duplicates.near_duplicate_classes(docs).collect()}
     rows = [(r["doc_id"], set(shingle_set(r["text"]).tolist())) for r in docs.collect()]
