@@ -3,71 +3,89 @@
 Each block of a source has a release time and a deadline that follow from the source's weight: of a source
 that is due every third slot, the second block may not run before slot 3 and must run before slot 6. The
 earliest deadline always goes first. So at every point of the mix, a source has had its share to within
-one block. The order repeats after a fixed number of slots; that cycle is computed once, and every
-document finds its own position from its number within its source.
+one block. One task computes this order for the whole mix, from the exact weights and without reading
+documents; every document then finds its positions from its number within its source. Larger blocks
+shorten that task on very long mixes.
 
 The mix lasts until each document has had its turn. A source that its weight calls for more often starts
 over, so nothing is dropped and the proportions hold to the end.
 
 Defined results: a null source is a source of its own; repeated rows are scheduled each; of more than
-``MAX_SOURCES`` sources the smallest are pooled; an empty table gives an empty result.
+``MAX_SOURCES`` sources the smallest are pooled; a source without a given weight gets the smallest given
+one; weights of zero or less are an error; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import islice
+from math import fsum
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stresslab.llm.lookups import sized_lookup
 from stresslab.llm.numbering import number_rows
 from stresslab.session import cut_lineage
 from stresslab.sources.tables import read_table
 
-# Weights are multiples of 1 / CYCLE.
-CYCLE = 10_000
+# Weights become whole numbers of this total, so that release times and deadlines are exact.
+PARTS = 1 << 60
+SLOTS_PER_BATCH = 50_000
 MAX_SOURCES = 1_000
 # Without given weights a source of n documents weighs n ** DAMPING, which holds large sources back a little.
 DAMPING = 0.9
 
 
-def cycle_shares(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Slots of each source in a cycle: at least one, and ``cycle`` in all (largest remainders are rounded up)."""
-    total = sum(weights.values())
-    exact = {s: 1 + (cycle - len(weights)) * w / total for s, w in weights.items()}
-    shares = {s: int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (shares[s] - exact[s], s))[: cycle - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def schedule_cycle(shares: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of each source in a cycle, by earliest deadline first among the released blocks."""
-    cycle = sum(shares.values())
-    releases: dict[int, list[tuple[int, str]]] = {}
-    for s, n in shares.items():
-        for k in range(n):
-            releases.setdefault(k * cycle // n, []).append((-(-(k + 1) * cycle // n), s))
-    slots: dict[str, list[int]] = {s: [] for s in shares}
-    due: list[tuple[int, str]] = []
-    for slot in range(cycle):
-        for block in releases.get(slot, []):
-            heappush(due, block)
-        slots[heappop(due)[1]].append(slot)
-    return slots
-
-
-def _plan(spark: SparkSession, counts: dict[str, int], weights: dict[str, float] | None, block_rows: int) -> DataFrame:
-    """One row per source: its documents, its slots in a cycle and the rows it contributes to the mix."""
-    weights = weights or {s: n**DAMPING for s, n in counts.items()}
-    slots = schedule_cycle(cycle_shares({s: weights.get(s, min(weights.values())) for s in counts}))
-    end = 0
-    for s, n in counts.items():
-        cycles, at = divmod(-(-n // block_rows) - 1, len(slots[s]))
-        end = max(end, cycles * CYCLE + slots[s][at] + 1)
-    rows = [(s, n, slots[s], block_rows * (end // CYCLE * len(slots[s]) + sum(x < end % CYCLE for x in slots[s])))
-            for s, n in counts.items()]
-    return F.broadcast(spark.createDataFrame(rows, "mix_source string, n_documents long, slots array<int>, n_rows long"))
+def schedule_blocks(blocks: list[int], weights: list[float]) -> Iterator[tuple[int, int]]:
+    """(source, block) of each slot in turn, by earliest deadline first among the released blocks.
+
+    It ends when every source ``s`` has had its first ``blocks[s]`` blocks."""
+    total = fsum(weights)
+    parts = [max(1, round(w / total * PARTS)) for w in weights]
+    whole, slot, unfinished = sum(parts), 0, len(parts)
+    due = [(-(-whole // n), s, 0) for s, n in enumerate(parts)]
+    heapify(due)
+    later: list[tuple[int, int, int, int]] = []
+    while unfinished:
+        while later and later[0][0] <= slot:
+            heappush(due, heappop(later)[1:])
+        _, s, k = heappop(due)
+        yield s, k
+        k += 1
+        unfinished -= k == blocks[s]
+        heappush(later, (k * whole // parts[s], -(-(k + 1) * whole // parts[s]), s, k))
+        slot += 1
+
+
+def _schedule(counts: DataFrame, weights: dict[str, float] | None, block_rows: int) -> DataFrame:
+    """The whole mix as (mix_source, n_documents, block, slot), for ``counts`` (mix_source, count); checkpointed."""
+    if weights and min(weights.values()) <= 0:
+        raise ValueError("weights must be greater than zero")
+
+    def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = [b for b in batches if len(b)]
+        if not held:
+            return
+        table = pd.concat(held).sort_values("mix_source")
+        names, sizes = table["mix_source"].to_numpy(), table["count"].to_numpy()
+        least = min(weights.values()) if weights else 0.0
+        shares = [weights.get(s, least) for s in names] if weights else [float(n) ** DAMPING for n in sizes]
+        order, start = schedule_blocks([-(-int(n) // block_rows) for n in sizes], shares), 0
+        while part := list(islice(order, SLOTS_PER_BATCH)):
+            at = [s for s, _ in part]
+            yield pd.DataFrame({"mix_source": names[at], "n_documents": sizes[at], "block": [k for _, k in part],
+                                "slot": range(start, start + len(part))})
+            start += len(part)
+    return cut_lineage(counts.repartition(1).mapInPandas(slots, "mix_source string, n_documents long, block long, slot long")
+                       .repartition("mix_source", "block"))
+
+
+def _plan(schedule: DataFrame, block_rows: int) -> DataFrame:
+    """One row per source: its documents and the rows it contributes to the mix."""
+    return sized_lookup(schedule.groupBy("mix_source", "n_documents").agg((F.count(F.lit(1)) * block_rows).alias("n_rows")))
 
 
 def _keyed(docs: DataFrame, pooled: list[str] | None) -> DataFrame:
@@ -95,13 +113,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     if not counts:
         return narrow.select("doc_id", "source", F.lit(0).cast("long").alias("round"), F.lit(0).cast("long").alias("position"))
     rows = cut_lineage(_keyed(narrow, pooled))
-    numbered = number_rows(rows, "mix_source", "mix_key", "number").join(_plan(docs.sparkSession, counts, weights, block_rows), "mix_source")
+    schedule = _schedule(docs.sparkSession.createDataFrame(list(counts.items()), "mix_source string, count long"), weights, block_rows)
+    numbered = number_rows(rows, "mix_source", "mix_key", "number").join(_plan(schedule, block_rows), "mix_source")
     turns = (numbered.where("number < n_rows")
              .select("*", F.explode(F.expr("sequence(0L, (n_rows - 1 - number) div n_documents)")).alias("round"))
              .withColumn("turn", F.col("round") * F.col("n_documents") + F.col("number"))
              .withColumn("block", F.expr(f"turn div {block_rows}")))
-    slot = F.expr(f"(block div size(slots)) * {CYCLE} + slots[CAST(block % size(slots) AS INT)]")
-    return turns.select("doc_id", "source", "round", (slot * block_rows + F.expr(f"turn % {block_rows}")).alias("position"))
+    return (turns.join(schedule.select("mix_source", "block", "slot"), ["mix_source", "block"])
+            .select("doc_id", "source", "round", (F.col("slot") * block_rows + F.expr(f"turn % {block_rows}")).alias("position")))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +136,7 @@ def repeat_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     counts, pooled = _counted(docs)
     if not counts:
         return docs
-    plan = _plan(spark, counts, None, 1)
+    plan = _plan(_schedule(spark.createDataFrame(list(counts.items()), "mix_source string, count long"), None, 1), 1)
     rows = cut_lineage(_keyed(docs.select("doc_id", "source"), pooled))
     last = (number_rows(rows, "mix_source", "mix_key", "number").join(plan, "mix_source").where("number < n_rows % n_documents")
             .groupBy("mix_source").agg(F.max("mix_key").alias("last_key")))

@@ -114,18 +114,39 @@ def test_leaks_are_found_and_clean_documents_stay(spark, docs):
 def test_mix_keeps_every_source_within_a_block(spark, docs):
     counts = {"a": 500, "b": 300, "c": 7}
     table = spark.createDataFrame([(i, s) for i, s in enumerate(s for s, n in counts.items() for _ in range(n))], "doc_id long, source string")
-    rows = sorted(mixing.mix_sources(table, {"a": 0.2, "b": 0.5, "c": 0.3}).collect(), key=lambda r: r["position"])
-    shares = mixing.cycle_shares({"a": 0.2, "b": 0.5, "c": 0.3})
+    weights = {"a": 0.2, "b": 0.5, "c": 0.3}
+    rows = sorted(mixing.mix_sources(table, weights).collect(), key=lambda r: r["position"])
     assert [r["position"] for r in rows] == list(range(len(rows))) and len({r["doc_id"] for r in rows}) == len(table.collect())
     seen = Counter()
     for at, r in enumerate(rows, 1):
         seen[r["source"]] += 1
-        assert all(abs(seen[s] - at * n / mixing.CYCLE) < 1 for s, n in shares.items())
+        assert all(abs(seen[s] - at * w) < 1 for s, w in weights.items())
     repeated = mixing.repeat_to_weights(spark, docs, "")
     assert repeated.columns == docs.columns and {r["doc_id"] for r in repeated.collect()} == set(range(39))
     assert mixing.mix_sources(_empty(spark)).count() == 0
 
 
+def _assert_on_time(rows, weights):
+    """No source is ever a whole row ahead of its exact weight or behind it."""
+    total, seen = sum(weights.values()), Counter()
+    rows = sorted(rows, key=lambda r: r["position"])
+    assert [r["position"] for r in rows] == list(range(len(rows)))
+    for at, r in enumerate(rows):
+        due = weights[r["source"]] / total
+        assert at * due - 1 < seen[r["source"]] < (at + 1) * due
+        seen[r["source"]] += 1
+    assert all(abs(seen[s] - len(rows) * w / total) < 1 for s, w in weights.items())
+
+
+def test_long_mix_keeps_to_the_exact_weights(spark):
+    counts = {"large": 10_000, "tiny": 2} | {f"s{i}": 1_000 for i in range(18)}
+    weights = {"large": 0.3337, "tiny": 1e-4} | {f"s{i}": 0.6662 / 18 for i in range(18)}
+    table = spark.createDataFrame([(i, s) for i, s in enumerate(s for s, n in counts.items() for _ in range(n))], "doc_id long, source string")
+    _assert_on_time(mixing.mix_sources(table, weights).collect(), weights)
+    blocks = mixing.mix_sources(table.where("source <> 'tiny'"), block_rows=100).collect()
+    assert sorted(r["position"] for r in blocks) == list(range(len(blocks))) and len({r["doc_id"] for r in blocks}) == 28_000
+
+
 def test_shards_are_even_gapless_and_complete(spark, docs):
     rows = sharding.shuffle_into_shards(docs.repartition(5), shards=7).collect()
     slots = {}
