@@ -10,9 +10,9 @@ shorten that task on very long mixes.
 The mix lasts until each document has had its turn. A source that its weight calls for more often starts
 over, so nothing is dropped and the proportions hold to the end.
 
-Defined results: a null source is a source of its own; repeated rows are scheduled each; of more than
-``MAX_SOURCES`` sources the smallest are pooled; a source without a given weight gets the smallest given
-one; weights of zero or less are an error; an empty table gives an empty result.
+Defined results: a null source is a source of its own; repeated rows are scheduled each; a
+source without a given weight gets the smallest given one; weights of zero or less are an error; an empty
+table gives an empty result. The number of sources is not limited.
 """
 
 from __future__ import annotations
@@ -34,7 +34,6 @@ from stresslab.sources.tables import read_table
 # Weights become whole numbers of this total, so that release times and deadlines are exact.
 PARTS = 1 << 60
 SLOTS_PER_BATCH = 50_000
-MAX_SOURCES = 1_000
 # Without given weights a source of n documents weighs n ** DAMPING, which holds large sources back a little.
 DAMPING = 0.9
 
@@ -88,32 +87,17 @@ def _plan(schedule: DataFrame, block_rows: int) -> DataFrame:
     return sized_lookup(schedule.groupBy("mix_source", "n_documents").agg((F.count(F.lit(1)) * block_rows).alias("n_rows")))
 
 
-def _keyed(docs: DataFrame, pooled: list[str] | None) -> DataFrame:
+def _keyed(docs: DataFrame) -> DataFrame:
     source = F.coalesce(F.col("source").cast("string"), F.lit("\0null"))
-    if pooled is not None:
-        source = F.when(source.isin(pooled), source).otherwise(F.lit("\0other"))
     return docs.withColumn("mix_source", source).withColumn("mix_key", F.xxhash64("doc_id").bitwiseAND(F.lit(2**63 - 1)))
 
 
-def _counted(docs: DataFrame) -> tuple[dict[str, int], list[str] | None]:
-    """Documents per source; with too many sources, also the names of those that are not pooled."""
-    rows = _keyed(docs, None).groupBy("mix_source").count().orderBy(F.desc("count"), "mix_source").limit(MAX_SOURCES + 1).collect()
-    if len(rows) <= MAX_SOURCES:
-        return {r["mix_source"]: r["count"] for r in rows}, None
-    counts = {r["mix_source"]: r["count"] for r in rows[:MAX_SOURCES]}
-    return counts | {"\0other": docs.count() - sum(counts.values())}, list(counts)
-
-
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 1) -> DataFrame:
     """Every turn of every document: (doc_id, source, round, position), for ``docs`` (doc_id, source).
 
     ``position`` numbers the mix from 0; ``round`` counts how often the source has started over."""
-    narrow = docs.select("doc_id", "source")
-    counts, pooled = _counted(narrow)
-    if not counts:
-        return narrow.select("doc_id", "source", F.lit(0).cast("long").alias("round"), F.lit(0).cast("long").alias("position"))
-    rows = cut_lineage(_keyed(narrow, pooled))
-    schedule = _schedule(docs.sparkSession.createDataFrame(list(counts.items()), "mix_source string, count long"), weights, block_rows)
+    rows = cut_lineage(_keyed(docs.select("doc_id", "source")))
+    schedule = _schedule(rows.groupBy("mix_source").count(), weights, block_rows)
     numbered = number_rows(rows, "mix_source", "mix_key", "number").join(_plan(schedule, block_rows), "mix_source")
     turns = (numbered.where("number < n_rows")
              .select("*", F.explode(F.expr("sequence(0L, (n_rows - 1 - number) div n_documents)")).alias("round"))
@@ -133,14 +117,11 @@ def repeat_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     The last round of a source takes its first documents by hash; one cut-off hash per source tells which,
     so texts are not shuffled."""
-    counts, pooled = _counted(docs)
-    if not counts:
-        return docs
-    plan = _plan(_schedule(spark.createDataFrame(list(counts.items()), "mix_source string, count long"), None, 1), 1)
-    rows = cut_lineage(_keyed(docs.select("doc_id", "source"), pooled))
+    rows = cut_lineage(_keyed(docs.select("doc_id", "source")))
+    plan = _plan(_schedule(rows.groupBy("mix_source").count(), None, 1), 1)
     last = (number_rows(rows, "mix_source", "mix_key", "number").join(plan, "mix_source").where("number < n_rows % n_documents")
             .groupBy("mix_source").agg(F.max("mix_key").alias("last_key")))
     turns = F.expr("CAST(n_rows div n_documents AS INT) + IF(mix_key <= last_key, 1, 0)")
-    return (_keyed(docs, pooled).join(plan, "mix_source").join(F.broadcast(last), "mix_source", "left")
+    return (_keyed(docs).join(plan, "mix_source").join(sized_lookup(last), "mix_source", "left")
             .withColumn("last_key", F.coalesce("last_key", F.lit(-1)))
             .select(*docs.columns, F.explode(F.array_repeat(F.lit(0), turns)).alias("__turn")).drop("__turn"))

@@ -147,6 +147,12 @@ def test_long_mix_keeps_to_the_exact_weights(spark):
     assert sorted(r["position"] for r in blocks) == list(range(len(blocks))) and len({r["doc_id"] for r in blocks}) == 28_000
 
 
+def test_each_of_many_sources_keeps_its_weight(spark):
+    weights = {f"site{i}": 1 + i % 5 / 3 for i in range(1_200)}
+    table = spark.createDataFrame([(2 * i + k, s) for i, s in enumerate(weights) for k in range(2)], "doc_id long, source string")
+    _assert_on_time(mixing.mix_sources(table, weights).collect(), weights)
+
+
 def test_shards_are_even_gapless_and_complete(spark, docs):
     rows = sharding.shuffle_into_shards(docs.repartition(5), shards=7).collect()
     slots = {}
