@@ -28,8 +28,12 @@ from stresslab.sources.tables import read_table
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 SPACE = re.compile(r"\s+")
-# Elements whose content is never shown as text.
-HIDDEN = frozenset("script style title textarea template noscript iframe svg select option object".split())
+# Elements that hold no tags: all up to their end tag is hidden, or the rest of the page without one.
+RAW = frozenset("script style title textarea".split())
+# Elements whose content is never shown as text. They end with an element around them at the latest.
+HIDDEN = frozenset("template noscript iframe svg select datalist option object".split())
+# Elements that cannot stand in a drawing, so they end one that is still open.
+ENDS_SVG = frozenset("body div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table blockquote pre hr article main section".split())
 VOID = frozenset("br img input hr meta link area base col embed source track wbr".split())
 BLOCKS = frozenset("""html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th
     blockquote pre figure figcaption nav header footer aside form fieldset button address details summary hr label""".split())
@@ -67,6 +71,7 @@ def parse_page(html: str) -> Page:
     """The block elements of a page and its text blocks, each with the element that holds it."""
     page, stack, pieces = Page([Element("html", -1)]), [0], []
     at, in_link = 0, 0
+    hidden: list[str] = []  # open hidden elements and the blocks inside them
 
     def flush() -> None:
         if pieces:
@@ -76,7 +81,7 @@ def parse_page(html: str) -> Page:
             pieces.clear()
 
     def say(text: str) -> None:
-        if text:
+        if text and not hidden:
             pieces.append(text)
             own = page.elements[stack[-1]]
             own.letters += len(text)
@@ -89,10 +94,27 @@ def parse_page(html: str) -> Page:
         if not match[2]:
             continue
         tag = match[2].lower()
-        if tag in HIDDEN and not match[1]:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
-        elif tag == "a":
+        if not match[1]:
+            if match[3].endswith("/") and (tag == "svg" or "svg" in hidden):
+                continue
+            if tag in RAW or tag in ("iframe", "noscript"):
+                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+                if end or tag in RAW:
+                    at = end.end() if end else len(html)
+                    continue
+            while hidden and (hidden[-1] == "svg" and tag in ENDS_SVG or hidden[-1] == tag == "option"):
+                hidden.pop()
+            if tag in HIDDEN or hidden and tag not in VOID and (tag in BLOCKS or tag == "foreignobject"):
+                hidden.append(tag)
+        elif tag in hidden:
+            while hidden.pop() != tag:
+                pass
+            continue
+        elif tag in BLOCKS and any(page.elements[i].tag == tag for i in stack[1:]):
+            hidden.clear()
+        if hidden:
+            continue
+        if tag == "a":
             in_link = 0 if match[1] else 1
         elif tag == "br":
             pieces.append(" ")

@@ -190,6 +190,15 @@ def test_page_text_on_held_out_layouts(spark):
     assert [r["text"] for r in rows][:3] == ["Tea & milk\nOne two three.\nShort", "", ""]
 
 
+def test_hidden_elements_without_end_tag_hide_no_article():
+    article = "<article><h1>Tea</h1><p>It is drunk hot.</p></article>"
+    for before in ['<datalist><option value="x"></datalist>', "<div><select><option>One<option>Two</select></div>", "<svg/>", '<svg class="a" />',
+                   "<svg><title/><path d='M0'/><text>Logo</text></svg>", "<svg><text>Logo</text>", "<div><option>One</div>", "<div><object>Film</div>",
+                   "<template><div><p>Row</template>", "<noscript><p>Off</noscript>", "<svg><foreignObject><div>Label</div></foreignObject></svg>"]:
+        page = page_text.parse_page(f"<body>{before}{article}<select><option>Late</option></select><svg></svg></body>")
+        assert [text for _, text in page.blocks] == ["Tea", "It is drunk hot."], before
+
+
 def test_url_rules_and_templates(spark):
     urls = ["HTTP://A.Example.ORG/es/1?x", "https://example.org/en/12", "http://example.org/en/2#a", "http://shop.com/de/1", "x.net/a", None, "http://h.net?q=/a"]
     host, path = url_filter.split_url()
