@@ -9,6 +9,9 @@ Only windows that can pass the verification are fingerprinted: a window that sim
 any set of item shingles that together weigh over a fifth of the item. One such set per item is looked up
 in the text, and its place in the item tells where the window starts.
 
+An item of fewer than five words is one shingle of its own length and is found word for word, wherever it
+stands in a text.
+
 Words are compared in lower case and without punctuation. Defined results: null or wordless texts and items
 match nothing; repeated document rows give their leaks once; equal items are all reported; empty tables give
 an empty result; other columns are ignored. Everything runs as DataFrame operations.
@@ -45,6 +48,13 @@ def _shingles(words: str) -> str:
             f"ELSE transform(sequence(0, size({words}) - 1 - {last}), i -> xxhash64({parts})) END")
 
 
+def _placed_shingles(words: str, short: list[int]) -> str:
+    """The shingles of a word array with their places, and all its windows of the ``short`` lengths."""
+    windows = [f"IF(size({words}) < {n}, array(), transform(sequence(0, size({words}) - {n}), "
+               f"i -> struct(i AS at, xxhash64(slice({words}, i + 1, {n})) AS shingle)))" for n in short]
+    return f"concat({', '.join([f'transform({_shingles(words)}, (x, i) -> struct(i AS at, x AS shingle))', *windows])})"
+
+
 def _simhash(words: str) -> str:
     """64 majority votes over the bits of the word hashes."""
     vote = "IF(2 * aggregate(g, 0, (n, x) -> n + bit_get(x, b)) > size(g), shiftleft(1L, b), 0L)"
@@ -98,11 +108,11 @@ def _anchored(text: str, anchors: DataFrame) -> F.Column:
         return has_mark(place["shingle"]) & has_mark(F.shiftright(place["shingle"], 32))
 
     def places(bound: F.Column) -> F.Column:
-        numbered = F.transform(bound["hashes"], lambda x, i: F.struct(i.alias("at"), x.alias("shingle")))
-        return F.transform(F.filter(numbered, may_be_anchor),
+        return F.transform(F.filter(bound["placed"], may_be_anchor),
                            lambda x: F.struct(x["at"].alias("at"), x["shingle"].alias("shingle"), bound["words"].alias("words")))
 
-    worded = F.expr(let("w", _words(text), f"struct(w AS words, {_shingles('w')} AS hashes)"))
+    short = sorted(r["length"] for r in anchors.where(f"length < {SHINGLE_WORDS}").select("length").distinct().collect())
+    worded = F.expr(let("w", _words(text), f"struct(w AS words, {_placed_shingles('w', short)} AS placed)"))
     return F.element_at(F.transform(F.array(worded), places), 1)
 
 

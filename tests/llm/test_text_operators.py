@@ -126,6 +126,13 @@ def test_mix_keeps_every_source_within_a_block(spark, docs):
     assert mixing.mix_sources(_empty(spark)).count() == 0
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    items = spark.createDataFrame([(1, "Quartz"), (2, "blue whale song"), (3, "who wrote it then")], "item_id long, text string")
+    texts = ["we found some quartz near the old river", "a long, blue whale song at night", "so who wrote it, then?", "quartz", "blue song of a whale at sea", ""]
+    leaks = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["first_word"]) for r in leaks) == [(0, 1, 3), (1, 2, 2), (2, 3, 1), (3, 1, 0)]
+
+
 def _assert_on_time(rows, weights):
     """No source is ever a whole row ahead of its exact weight or behind it."""
     total, seen = sum(weights.values()), Counter()
