@@ -34,6 +34,8 @@ RADIUS = 11
 BLOCKS = RADIUS + 1
 # First bit of each block of the 64-bit fingerprint.
 BLOCK_STARTS = [64 * k // BLOCKS for k in range(BLOCKS + 1)]
+# Bits that Spark's bitmap aggregate holds.
+BITMAP_BITS = 32_768
 
 
 def _words(text: str) -> str:
@@ -86,6 +88,19 @@ def _anchors(items: DataFrame) -> DataFrame:
     return items.select("length", F.explode(F.expr(heavy)).alias("a")).select("a.shingle", "a.place", "length").distinct()
 
 
+def _mark_map(anchors: DataFrame) -> bytes:
+    """One byte a slot, 1 at the two hash slots of every anchor. Spark builds it as bitmaps, so that what the
+    driver fetches is bounded by the size of the map, however many anchors there are."""
+    slots = 1 << min(26, max(16, (64 * anchors.select("shingle").distinct().count()).bit_length()))
+    slot = F.explode(F.array(*[F.pmod(x, F.lit(slots)) for x in (F.col("shingle"), F.shiftright("shingle", 32))]))
+    bitmaps = (anchors.select(slot.alias("slot")).groupBy(F.expr(f"slot div {BITMAP_BITS}").alias("part"))
+               .agg(F.bitmap_construct_agg(F.col("slot") % BITMAP_BITS).alias("bits")).collect())
+    marks = np.zeros((slots // BITMAP_BITS, BITMAP_BITS), np.uint8)
+    for r in bitmaps:
+        marks[r["part"]] = np.unpackbits(np.frombuffer(r["bits"], np.uint8), bitorder="little")
+    return marks.tobytes()
+
+
 def _anchored(text: str, anchors: DataFrame) -> F.Column:
     """Places of a text whose shingle may be an anchor, each with the words of the text.
 
@@ -93,12 +108,9 @@ def _anchored(text: str, anchors: DataFrame) -> F.Column:
     of them; a place with both marks by chance, fewer than one in 1,000, costs a row that the join on the
     shingle drops. The map is part of the plan, of which Spark's driver keeps several copies, so it is kept
     small. One expression holds it all, so that the optimizer cannot copy the word array into the inner loops."""
-    shingles = np.array([r["shingle"] for r in anchors.select("shingle").distinct().collect()], np.int64)
-    slots = 1 << min(26, max(16, (64 * len(shingles)).bit_length()))
-    marks = np.zeros(slots, np.uint8)
-    marks[shingles % slots] = 1
-    marks[(shingles >> 32) % slots] = 1
-    marked = F.lit(marks.tobytes())
+    marks = _mark_map(anchors)
+    slots = len(marks)
+    marked = F.lit(marks)
 
     def has_mark(number: F.Column) -> F.Column:
         slot = F.pmod(number, F.lit(slots)).cast("int")

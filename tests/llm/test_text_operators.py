@@ -126,6 +126,17 @@ def test_mix_keeps_every_source_within_a_block(spark, docs):
     assert mixing.mix_sources(_empty(spark)).count() == 0
 
 
+def test_driver_fetches_no_anchors(spark, monkeypatch):
+    rng = random.Random(11)
+    items = spark.createDataFrame([(i, " ".join(_prose(rng, 60))) for i in range(40)], "item_id long, text string")
+    fetched, collect = [], type(items).collect
+    monkeypatch.setattr(type(items), "collect", lambda df: fetched.append(collect(df)) or fetched[-1])
+    leaks = decontamination.find_leaks(items.withColumnRenamed("item_id", "doc_id"), items)
+    assert max(map(len, fetched)) <= 2
+    monkeypatch.undo()
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} == {(i, i) for i in range(40)}
+
+
 def test_short_items_are_found_inside_longer_texts(spark):
     items = spark.createDataFrame([(1, "Quartz"), (2, "blue whale song"), (3, "who wrote it then")], "item_id long, text string")
     texts = ["we found some quartz near the old river", "a long, blue whale song at night", "so who wrote it, then?", "quartz", "blue song of a whale at sea", ""]
