@@ -197,7 +197,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"))
     signed = cut_lineage(keyed.mapInPandas(_sign, "doc_id long, text_key binary, node binary, size int, signature binary"))
     nodes = (signed.where("node IS NOT NULL").groupBy("node")
-             .agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"), F.min("signature").alias("signature")))
+             .agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"), F.min("signature").alias("signature"),
+                  F.min(F.struct("doc_id", "text_key")).alias("sample")))
     nodes = cut_lineage(nodes)
     keys = nodes.select("node", F.posexplode(F.expr(
         f"transform(sequence(0, {BANDS - 1}), k -> xxhash64(k, substring(signature, k * {4 * ROWS} + 1, {4 * ROWS})))")).alias("band", "bucket"))
@@ -205,15 +206,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     sizes = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = (keys.join(sizes, "bucket").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
                .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-               .join(nodes.select("node", "copies", "first_id", "signature"), "node"))
+               .join(nodes.select("node", "copies", F.col("sample.doc_id").alias("sample_id"), F.col("sample.text_key").alias("sample_key"), "signature"), "node"))
     paired = (members.select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
               .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other"))
-              .select("bucket", "left", "right", "band", "block", "node", "copies", "first_id", "signature"))
+              .select("bucket", "left", "right", "band", "block", "node", "copies", "sample_id", "sample_key", "signature"))
     cell = ["bucket", "left", "right"]
-    shape = "bucket long, left int, right int, band int, block int, node binary, copies long, first_id long, signature binary"
+    shape = "bucket long, left int, right int, band int, block int, node binary, copies long, sample_id long, sample_key binary, signature binary"
     likely = cut_lineage(paired.repartition(*cell).sortWithinPartitions(*cell).mapInPandas(_promising, shape))
-    wanted = sized_lookup(likely.select(F.col("first_id").alias("doc_id")).distinct())
-    shingles = (docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
+    wanted = sized_lookup(likely.select("sample_id", "sample_key").distinct())
+    shingles = (keyed.join(wanted, F.col("doc_id").eqNullSafe(F.col("sample_id")) & (F.col("text_key") == F.col("sample_key")), "left_semi").select("text")
                 .mapInPandas(_shingles, "node binary, shingles binary").where("node IS NOT NULL").dropDuplicates(["node"]))
     found = cut_lineage(likely.join(shingles, "node").repartition(*cell).sortWithinPartitions(*cell)
                         .select(*[c.split()[0] for c in shape.split(", ")], "shingles")

@@ -96,6 +96,14 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert near_duplicates.near_duplicate_classes(_empty(spark)).count() == 0
 
 
+def test_near_copies_without_ids_are_linked(spark):
+    words = _prose(random.Random(8), 120)
+    texts = [" ".join(words), " ".join([*words[:60], "changed", *words[61:]]), " ".join(_prose(random.Random(9), 120))]
+    table = spark.createDataFrame([(None, t, "en", "s", "x") for t in texts], DOCS)
+    assert sorted(r["n_links"] for r in near_duplicates.near_duplicate_classes(table).collect()) == [0, 1, 1]
+    assert near_duplicates.keep_one_of_each(spark, table, "").count() == 2
+
+
 def test_leaks_are_found_and_clean_documents_stay(spark, docs):
     rng = random.Random(9)
     passages = [" ".join(_prose(rng, n)) for n in (6, 30, 60)]
