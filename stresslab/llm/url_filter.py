@@ -1,7 +1,7 @@
 """URL filter: fixed host and path rules first, then a tree of path templates learned per host.
 
 Per host, path segments form a tree. A segment that varies (a number, an identifier, or one of very many
-siblings) becomes a wildcard. URLs that a rule decides are the labelled examples; the share of blocked ones
+siblings without enough labelled examples) becomes a wildcard. URLs that a rule decides are the labelled examples; the share of blocked ones
 under each branch, smoothed towards the branch above, says whether its other URLs are rejected. A branch
 whose share does not differ from the branch above by more than chance is merged with it.
 
@@ -21,9 +21,11 @@ from stresslab.sources.tables import read_table
 # (host, path prefix, verdict); a rule covers subdomains too, and the longest that fits wins.
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+# Levels of the tree at least; it grows with the longest path.
 LEVELS = 4
-# A place with more different segments than this holds identifiers, not sections.
+# A place with more different segments than this holds identifiers, except for segments with labelled examples of their own.
 MAX_SIBLINGS = 50
+OWN_EXAMPLES = 10
 VARIABLE = r"[0-9]|^[0-9a-fA-F-]{16,}$"
 # Examples that the branch above is worth when a branch's share is smoothed.
 SMOOTHING = 5.0
@@ -51,29 +53,39 @@ def apply_rules(urls: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
 
 
 def path_templates(urls: DataFrame) -> DataFrame:
-    """Add ``t1`` to ``t4``: the template of the first one to four path segments, with wildcards."""
+    """Add ``t1``, ``t2``, ...: the template of the first one, two, ... path segments, with wildcards."""
     out = urls.withColumn("__segments", F.expr("filter(split(path, '/'), s -> s <> '')")).withColumn("t0", F.lit(""))
-    for level in range(1, LEVELS + 1):
+    longest = out.agg(F.max(F.size("__segments"))).first()[0] or 0
+    for level in range(1, max(LEVELS, longest) + 1):
         parent, here = f"t{level - 1}", f"t{level}"
         segment = F.coalesce(F.get("__segments", F.lit(level - 1)), F.lit(""))
         out = out.withColumn("__segment", F.when(segment.rlike(VARIABLE), F.lit("*")).otherwise(segment))
-        crowded = (out.select("host", parent, "__segment").distinct().groupBy("host", parent).count()
-                   .where(F.col("count") > MAX_SIBLINGS).select("host", parent, F.lit(True).alias("__crowded")))
+        if level > LEVELS:
+            out = cut_lineage(out)
+        siblings = out.groupBy("host", parent, "__segment").agg(F.count("ruled").alias("n"))
+        crowded = (siblings.groupBy("host", parent)
+                   .agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.when(F.col("n") >= OWN_EXAMPLES, F.col("__segment"))).alias("__sections"))
+                   .where(F.col("n") > MAX_SIBLINGS).select("host", parent, "__sections"))
+        merged = F.col("__sections").isNotNull() & ~F.array_contains("__sections", F.col("__segment"))
         out = (out.join(sized_lookup(crowded), ["host", parent], "left")
                .withColumn(here, F.when(F.col("__segment") == "", F.col(parent))
-                           .otherwise(F.concat(F.col(parent), F.lit("/"), F.when(F.col("__crowded"), "*").otherwise(F.col("__segment")))))
-               .drop("__crowded", "__segment"))
+                           .otherwise(F.concat(F.col(parent), F.lit("/"), F.when(merged, "*").otherwise(F.col("__segment")))))
+               .drop("__sections", "__segment"))
     return out.drop("__segments", "t0")
 
 
+def template_levels(templated: DataFrame) -> list[str]:
+    return [c for c in templated.columns if c[0] == "t" and c[1:].isdigit()]
+
+
 def template_shares(templated: DataFrame) -> DataFrame:
-    """Smoothed share of blocked URLs of every template: (host, t1..t4, blocked_share)."""
-    levels = [f"t{k}" for k in range(1, LEVELS + 1)]
+    """Smoothed share of blocked URLs of every template: (host, t1, t2, ..., blocked_share)."""
+    levels = template_levels(templated)
     shares = templated.groupBy("host", *levels).agg(F.count("ruled").alias("n"), F.count_if(F.col("ruled") == "block").alias("blocked"))
     shares = cut_lineage(shares)
     whole = shares.agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")).first()
     shares = shares.withColumn("blocked_share", F.lit(((whole["blocked"] or 0) + 1) / ((whole["n"] or 0) + 2)))
-    for depth in range(LEVELS + 1):
+    for depth in range(len(levels) + 1):
         branch = Window.partitionBy("host", *levels[:depth])
         n, blocked, above = F.sum("n").over(branch), F.sum("blocked").over(branch), F.col("blocked_share")
         own = (blocked + SMOOTHING * above) / (n + SMOOTHING)
@@ -87,8 +99,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     host, path = split_url()
     urls = read_table(spark, data_dir, "pages").select("page_id", host.alias("host"), path.alias("path"))
     templated = cut_lineage(path_templates(apply_rules(urls)))
-    levels = [f"t{k}" for k in range(1, LEVELS + 1)]
+    levels = template_levels(templated)
     judged = templated.join(sized_lookup(template_shares(templated)), ["host", *levels])
     learned = F.when(F.col("blocked_share") > REJECT_ABOVE, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"),
-                         F.concat("host", f"t{LEVELS}").alias("template"), "blocked_share")
+                         F.concat("host", levels[-1]).alias("template"), "blocked_share")

@@ -240,6 +240,16 @@ def test_url_rules_and_templates(spark):
     assert shares["/bad/*"] > 0.5 > shares["/good/*"]
 
 
+def test_deep_and_crowded_sections_stay_apart(spark):
+    sections = {"/a/b/c/d/bad": "block", "/a/b/c/d/good": "allow", "/bad": "block", "/good": "allow"}
+    rows = [("h.com", f"{s}/{i}", "r", ruled) for s, ruled in sections.items() for i in range(20)]
+    rows += [("h.com", "/" + "abcdefgh"[i // 8] * 2 + "abcdefgh"[i % 8], None, None) for i in range(60)]
+    templated = url_filter.path_templates(spark.createDataFrame(rows, "host string, path string, rule string, ruled string"))
+    last = url_filter.template_levels(templated)[-1]
+    shares = {r[last]: r["blocked_share"] for r in url_filter.template_shares(templated).collect()}
+    assert shares["/a/b/c/d/bad/*"] > 0.5 > shares["/a/b/c/d/good/*"] and shares["/bad/*"] > 0.5 > shares["/good/*"]
+
+
 def test_credentials_match_python_and_link_parts(spark, docs):
     token = "aB3" * 8
     texts = [f'x password = "hunter2hunter2" é AKIA{"Q" * 16} {"0a" * 20}', "token: token: abcdefghij", f"user: bob then {token}", f"only {token}",
