@@ -24,8 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stresslab.llm.batches import small_batches
 from stresslab.llm.lookups import sized_lookup
-from stresslab.llm.shingles import MinHasher, shingle_set
+from stresslab.llm.shingles import MinHasher, WordHashes, shingle_set
 from stresslab.session import cut_lineage
 from stresslab.sources.tables import read_table
 
@@ -51,9 +52,9 @@ def fewest_matches(compared: int, threshold: float = THRESHOLD, tolerance: float
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hasher = MinHasher(BANDS * ROWS)
     for batch in batches:
-        nodes, sizes, signatures = [], [], []
+        nodes, sizes, signatures, hashes = [], [], [], WordHashes()
         for text in batch["text"]:
-            shingles = shingle_set(text)
+            shingles = shingle_set(text, hashes=hashes)
             sizes.append(len(shingles))
             nodes.append(_node(shingles))
             signatures.append(hasher(shingles).tobytes() if len(shingles) else None)
@@ -70,7 +71,8 @@ def _node(shingles: np.ndarray) -> bytes | None:
 
 def _shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [shingle_set(t) for t in batch["text"]]
+        hashes = WordHashes()
+        sets = [shingle_set(t, hashes=hashes) for t in batch["text"]]
         yield pd.DataFrame({"node": [_node(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
 
 
@@ -123,7 +125,7 @@ def _promising(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a, b = _likely_pairs(cell)
         if len(a):
             out.append(cell.iloc[np.union1d(a, b)])
-        if len(out) >= 500:
+        if sum(map(len, out)) >= 5000:
             yield pd.concat(out)
             out = []
     if out:
@@ -167,22 +169,22 @@ def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["node", "near", "links"])
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    """The smallest node of each connected component, as (node, label).
+def _components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, label) of every linked node. The label is the least ``name`` among the nodes of its connected
+    component; ``nodes`` (node, name) gives each its own, a struct that ends with the node.
 
-    Every node takes the smallest label around it and then that label's own label, so chains shorten by
-    half in each turn; a turn's labels are checkpointed."""
+    Every node takes the least label around it and then the label that this one's node has, so chains shorten
+    by half in each turn; a turn's labels are checkpointed."""
     both = cut_lineage(edges.select("node", "near").unionByName(edges.select(F.col("near").alias("node"), F.col("node").alias("near")))
                        .distinct())
-    labels = cut_lineage(both.groupBy("node").agg(F.least(F.col("node"), F.min("near")).alias("label")))
+    labels = cut_lineage(nodes.join(both.select("node").distinct(), "node").select("node", F.col("name").alias("label")))
     while True:
         around = (both.join(labels.select(F.col("node").alias("near"), "label"), "near").groupBy("node")
                   .agg(F.min("label").alias("least")))
         closer = labels.join(around, "node").select("node", "label", F.least("label", "least").alias("least"))
-        jumped = (closer.join(labels.select(F.col("node").alias("least"), F.col("label").alias("beyond")), "least", "left")
-                  .select("node", F.least("least", F.coalesce("beyond", "least")).alias("label"),
-                          (F.least("least", F.coalesce("beyond", "least")) != F.col("label")).alias("moved")))
-        turned = cut_lineage(jumped)
+        beyond = labels.select(F.col("node").alias("__of"), F.col("label").alias("beyond"))
+        turned = cut_lineage(closer.join(beyond, F.col("least.node") == F.col("__of"))
+                             .select("node", F.col("beyond").alias("label"), (F.col("beyond") != F.col("label")).alias("moved")))
         labels = turned.select("node", "label")
         if turned.where("moved").isEmpty():
             return labels
@@ -195,7 +197,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     documents at least 0.8 similar to this one, copies included; ``text_key`` tells apart texts under one id
     and ``class_key`` classes under one id. It is null for texts without words."""
     keyed = docs.select("doc_id", "text", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("text_key"))
-    signed = cut_lineage(keyed.mapInPandas(_sign, "doc_id long, text_key binary, node binary, size int, signature binary"))
+    with small_batches(docs.sparkSession):
+        signed = cut_lineage(keyed.mapInPandas(_sign, "doc_id long, text_key binary, node binary, size int, signature binary"))
     nodes = (signed.where("node IS NOT NULL").groupBy("node")
              .agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"), F.min("signature").alias("signature"),
                   F.min(F.struct("doc_id", "text_key")).alias("sample")))
@@ -216,15 +219,17 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     wanted = sized_lookup(likely.select("sample_id", "sample_key").distinct())
     shingles = (keyed.join(wanted, F.col("doc_id").eqNullSafe(F.col("sample_id")) & (F.col("text_key") == F.col("sample_key")), "left_semi").select("text")
                 .mapInPandas(_shingles, "node binary, shingles binary").where("node IS NOT NULL").dropDuplicates(["node"]))
-    found = cut_lineage(likely.join(shingles, "node").repartition(*cell).sortWithinPartitions(*cell)
-                        .select(*[c.split()[0] for c in shape.split(", ")], "shingles")
-                        .mapInPandas(_verified, "node binary, near binary, links long"))
-    groups = _components(found.where("node <> near"))
+    with small_batches(docs.sparkSession):
+        found = cut_lineage(likely.join(shingles, "node").repartition(*cell).sortWithinPartitions(*cell)
+                            .select(*[c.split()[0] for c in shape.split(", ")], "shingles")
+                            .mapInPandas(_verified, "node binary, near binary, links long"))
+    name = F.struct(F.col("first_id").isNull().alias("nameless"), F.col("first_id").alias("id"), "node").alias("name")
+    groups = _components(found.where("node <> near"), nodes.select("node", name))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    grouped = (nodes.select("node", "copies", "first_id").join(groups, "node", "left").join(links, "node", "left")
-               .withColumn("label", F.coalesce("label", "node")))
-    classes = grouped.groupBy("label").agg(F.min("first_id").alias("class_id"))
-    by_node = grouped.join(classes, "label").select("node", F.col("label").alias("class_key"), "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    by_node = (nodes.select("node", "copies", name).join(groups, "node", "left").join(links, "node", "left")
+               .withColumn("label", F.coalesce("label", "name"))
+               .select("node", F.col("label.node").alias("class_key"), F.col("label.id").alias("class_id"),
+                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     return (signed.select("doc_id", "text_key", "node").join(by_node, "node", "left")
             .select("doc_id", "text_key", "class_key", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))

@@ -12,19 +12,14 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    """Hash of each word seen in this Python process; emptied when it grows past a million words."""
+class WordHashes(dict):
+    """Hash of each word looked up so far. Keep one for a batch of texts, not longer: it holds every distinct word."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
         self[word] = value = int.from_bytes(blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
         return value
 
 
-_HASHES = _WordHashes()
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -32,12 +27,13 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
+def shingle_set(text: str | None, size: int = SHINGLE_WORDS, hashes: WordHashes | None = None) -> np.ndarray:
     """Sorted distinct shingles. A text of fewer words than a shingle is one shingle; no words, none."""
     words = WORD.findall(text or "")
     if not words:
         return np.empty(0, np.uint64)
-    hashed = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = WordHashes() if hashes is None else hashes
+    hashed = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     size = min(size, len(words))
     rolled = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
