@@ -9,7 +9,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stresslab.llm.collocations import collocations, permute, restore
+from stresslab.llm.collocations import collocations
+from stresslab.llm.wordnames import permute, restore
 
 
 def brute_force(rows: list[tuple], least: int, top: int) -> list[tuple]:
