@@ -101,8 +101,9 @@ def _mark_map(anchors: DataFrame) -> bytes:
     return marks.tobytes()
 
 
-def _anchored(text: str, anchors: DataFrame) -> F.Column:
-    """Places of a text whose shingle may be an anchor, each with the words of the text.
+def _anchored(text: str, anchors: DataFrame, most: int) -> F.Column:
+    """Places of a text whose shingle may be an anchor, each with the ``most`` words before and after it, the
+    place where these begin and the number of words of the text.
 
     A byte map with marks at the two hash slots of every anchor thins the places out before rows are made
     of them; a place with both marks by chance, fewer than one in 1,000, costs a row that the join on the
@@ -121,7 +122,9 @@ def _anchored(text: str, anchors: DataFrame) -> F.Column:
 
     def places(bound: F.Column) -> F.Column:
         return F.transform(F.filter(bound["placed"], may_be_anchor),
-                           lambda x: F.struct(x["at"].alias("at"), x["shingle"].alias("shingle"), bound["words"].alias("words")))
+                           lambda x: F.struct(x["at"].alias("at"), x["shingle"].alias("shingle"), F.size(bound["words"]).alias("n_text"),
+                                              F.greatest(F.lit(0), x["at"] - most).alias("origin"),
+                                              F.slice(bound["words"], F.greatest(F.lit(0), x["at"] - most) + 1, F.lit(2 * most)).alias("around")))
 
     short = sorted(r["length"] for r in anchors.where(f"length < {SHINGLE_WORDS}").select("length").distinct().collect())
     worded = F.expr(let("w", _words(text), f"struct(w AS words, {_placed_shingles('w', short)} AS placed)"))
@@ -133,10 +136,11 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     and ``items`` (item_id, text). ``text_key`` is a hash of the text, for ids that several texts share."""
     items = prepare_items(items)
     anchors = sized_lookup(_anchors(items))
-    windows = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.inline(_anchored("text", anchors)))
+    most = items.agg(F.max("length")).first()[0] or 1
+    windows = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.inline(_anchored("text", anchors, most)))
                .join(anchors, "shingle")
-               .withColumn("first_word", F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.expr("size(words) - length"))))
-               .select("doc_id", "text_key", "first_word", "length", F.expr("slice(words, first_word + 1, length)").alias("window"))
+               .withColumn("first_word", F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("n_text") - F.col("length"))))
+               .select("doc_id", "text_key", "first_word", "length", F.expr("slice(around, first_word - origin + 1, length)").alias("window"))
                .distinct())
     marked = cut_lineage(windows.select("*", F.expr(_simhash("window")).alias("fingerprint")))
     by_block = [F.posexplode(F.expr(_blocks("fingerprint"))).alias("block", "bits")]

@@ -160,7 +160,7 @@ def _ranker(size: int, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return rank
 
 
-def _settled(texts: DataFrame, size: int, length: int) -> DataFrame:
+def _settle(texts: DataFrame, size: int, length: int) -> DataFrame:
     """(doc, tie, start, n, data, repeated): ranges of repeated strings, and those that need longer names."""
     stretches = texts.select("doc", "tie", "start", "data").mapInArrow(_ranker(size, length), STRETCH).repartition("landmark", "dealt")
     group = Window.partitionBy("landmark", "dealt")
@@ -219,12 +219,12 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                         F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.crc32(data)).alias("tie"),
                         F.lit(0).alias("start"), data.alias("data"))
     with small_batches(docs.sparkSession):
-        quarter = _settled(texts, length // 4, length)
+        quarter = _settle(texts, length // 4, length)
         spans = texts.join(_spans(quarter.where("NOT repeated")), ["doc", "tie"]).select("doc", "tie", F.explode("spans").alias("span"), "data")
-        half = _settled(spans.selectExpr(
+        half = _settle(spans.selectExpr(
             "doc", "tie", "CAST(span >> 32 AS INT) AS start",
             f"substring(data, CAST(span >> 32 AS INT) + 1, CAST(span & 4294967295 AS INT) + {length - 1}) AS data"), length // 2, length)
-        full = _settled(half.where("NOT repeated"), length, length)
+        full = _settle(half.where("NOT repeated"), length, length)
         ranges = _spans(quarter.unionByName(half).unionByName(full).where("repeated"))
         again = F.row_number().over(Window.partitionBy("doc", "tie").orderBy("start")) > 1
         return cut_lineage(texts.join(ranges, ["doc", "tie"], "left").withColumn("again", again)

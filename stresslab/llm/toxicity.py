@@ -13,11 +13,11 @@ equal scores; an empty table gives an empty result; without labels the seed lexi
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ MAX_TERMS = 4_000
 MIN_TERM = 4
 MIN_FUZZY = 5
 
-WORD = re.compile(r"\w+")
+WORD = regex.compile(r"[\p{L}\p{M}\p{N}_]+")
 WINDOW = 8
 REPORTING = frozenset("said says quote quoted wrote called word term sagte schrieb nannte wort dit écrit mot dijo escribió palabra".split())
 ADDRESS = frozenset("you your youre du dein ihr euch tu toi vous ton votre tú usted ustedes".split())
@@ -193,11 +193,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAM
     by_hash = F.xxhash64("doc_id")
     picked = [labels.where(F.col("toxic") == k).orderBy(by_hash, "doc_id").limit(sample_per_class) for k in (0, 1)]
     sample = (docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
-              .select("toxic", F.expr(r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}_]+', 0)").alias("w"))
+              .select("doc_id", "toxic", F.expr(r"regexp_extract_all(lower(text), '[\\p{L}\\p{M}\\p{N}_]+', 0)").alias("w"))
               .where("size(w) > 0")
               .withColumn("key", F.expr("IF(size(w) < 3, xxhash64(w), array_min(transform(sequence(0, size(w) - 3), "
                                         "i -> xxhash64(w[i], w[i + 1], w[i + 2]))))"))
-              .dropDuplicates(["key"]).select("toxic", F.array_distinct("w").alias("w"))).persist()
+              .groupBy("key").agg(F.min(F.struct("doc_id", "toxic", "w")).alias("first"))
+              .select("first.toxic", F.array_distinct("first.w").alias("w"))).persist()
     totals = sample.agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n")).first()
     n_toxic, n_clean = float(totals["t"] or 0), float(totals["n"] - (totals["t"] or 0))
     if not n_toxic or not n_clean:
@@ -251,8 +252,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ou
 
 
 def held_out() -> F.Column:
-    """A fifth of the documents, by a checksum of the id; their labels are never learned from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    """A fifth of the documents, by a checksum of the id; their labels are never learned from. Documents
+    without an id have no label and are not among them."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
