@@ -23,6 +23,7 @@ gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -171,7 +172,12 @@ def _settle(texts: DataFrame, size: int, length: int) -> DataFrame:
         ranked = ranked.withColumn("several", several).where("n > 0 AND (repeated OR several)")
     else:
         ranked = ranked.where("repeated")
-    return cut_lineage(ranked.select("doc", "tie", "start", "n", F.when(~F.col("repeated"), F.col("data")).alias("data"), "repeated"))
+    settled = cut_lineage(ranked.select("doc", "tie", "start", "n", F.when(~F.col("repeated"), F.col("data")).alias("data"), "repeated"))
+    # The sorted rows are not read again. Spark deletes them once the driver's memory has been cleared of them.
+    del stretches, ranked
+    gc.collect()
+    texts.sparkSession.sparkContext._jvm.System.gc()
+    return settled
 
 
 def _spans(ranges: DataFrame) -> DataFrame:
@@ -224,12 +230,13 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         half = _settle(spans.selectExpr(
             "doc", "tie", "CAST(span >> 32 AS INT) AS start",
             f"substring(data, CAST(span >> 32 AS INT) + 1, CAST(span & 4294967295 AS INT) + {length - 1}) AS data"), length // 2, length)
+        del spans
         full = _settle(half.where("NOT repeated"), length, length)
-        ranges = _spans(quarter.unionByName(half).unionByName(full).where("repeated"))
-        again = F.row_number().over(Window.partitionBy("doc", "tie").orderBy("start")) > 1
-        return cut_lineage(texts.join(ranges, ["doc", "tie"], "left").withColumn("again", again)
-                           .select("doc_id", F.length("data").cast("long").alias("n_bytes"), "data", "spans", "again")
-                           .mapInArrow(_cutter(length), "doc_id long, n_bytes long, n_spans long, kept binary"))
+    ranges = _spans(quarter.unionByName(half).unionByName(full).where("repeated"))
+    again = F.row_number().over(Window.partitionBy("doc", "tie").orderBy("start")) > 1
+    return (texts.join(ranges, ["doc", "tie"], "left").withColumn("again", again)
+            .select("doc_id", F.length("data").cast("long").alias("n_bytes"), "data", "spans", "again")
+            .mapInArrow(_cutter(length), "doc_id long, n_bytes long, n_spans long, kept binary"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
