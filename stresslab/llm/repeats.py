@@ -38,7 +38,7 @@ from stresslab.sources.tables import read_table
 LENGTH = 100
 CHUNK_BITS = 19  # strings looked at together; bounds the memory that a long text takes
 CROWD = 16  # contexts of one landmark in a batch from which its stretches are dealt out by content
-STRETCH = "landmark long, digest long, dealt long, doc long, tie long, start int, n int, data binary"
+STRETCH = "landmark long, digest int, dealt long, doc long, tie long, start int, n int, data binary"
 
 
 def _pair(a: np.ndarray, b: np.ndarray, factor: int = 0x9E3779B97F4A7C15) -> np.ndarray:
@@ -72,7 +72,7 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 def _stretches(data: np.ndarray, at: np.ndarray, size: int, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(text, start in ``data``, strings, landmark, digest) of every stretch of the texts that lie between the
-    offsets ``at``, with names of ``size`` bytes as landmarks."""
+    offsets ``at``, with names of ``size`` bytes as landmarks. Landmark and digest tell stretches apart by 95 bits."""
     chunk, half = 1 << CHUNK_BITS, length // 2
     mask = np.uint64(2 * chunk - 1)
     for first in range(0, len(data) - length + 1, chunk):
@@ -95,7 +95,7 @@ def _stretches(data: np.ndarray, at: np.ndarray, size: int, length: int) -> Iter
         last, rest = starts + n - 1, length - half
         digest = _pair(_pair(halves[starts], halves[starts + rest], 0xA0761D6478BD642F),
                        _pair(halves[last], halves[last + rest], 0xE7037ED1A0B428DB) + n.astype(np.uint64), 0x8EBC6AF09C88C6E3)
-        yield text[starts], starts + first, n, ranked[landmarks[starts]], digest | np.uint64(1)
+        yield text[starts], starts + first, n, ranked[landmarks[starts]], (digest >> np.uint64(33)) + np.uint64(1)
 
 
 def _binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +115,7 @@ def _slices(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
 def _rows(landmark: np.ndarray | None, data: pa.Array | None, *columns: np.ndarray) -> pa.RecordBatch:
     count = len(columns[0])
     names = pa.nulls(count, pa.int64()) if landmark is None else pa.array(landmark.view(np.int64))
-    kinds = [np.int64, np.int64, np.int64, np.int64, np.int32, np.int32]
+    kinds = [np.int32, np.int64, np.int64, np.int64, np.int32, np.int32]
     return pa.RecordBatch.from_arrays(
         [names, *(pa.array(c.view(np.int64).astype(kind)) for c, kind in zip(columns, kinds)), pa.nulls(count, pa.binary()) if data is None else data],
         [c.split()[0] for c in STRETCH.split(", ")])
@@ -156,7 +156,7 @@ def _ranker(size: int, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
                 doc, tie, start, n = (c[repeated] for c in (doc, tie, start, n))
                 joined = (doc[1:] == doc[:-1]) & (tie[1:] == tie[:-1]) & (start[1:] == start[:-1] + n[:-1])
                 heads = np.concatenate([[0], np.flatnonzero(~joined) + 1])
-                yield _rows(None, None, doc[heads], start[heads], doc[heads], tie[heads], start[heads], np.add.reduceat(n, heads))
+                yield _rows(None, None, np.ones(len(heads), np.int64), start[heads] + doc[heads], doc[heads], tie[heads], start[heads], np.add.reduceat(n, heads))
 
     return rank
 
@@ -221,8 +221,9 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, n_bytes, n_spans, kept) of every row of ``docs`` (doc_id, text): the UTF-8 bytes that are left
     and the number of runs removed. ``length`` is at least 8."""
     data = F.coalesce("text", F.lit("")).cast("binary")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
-                        F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.crc32(data)).alias("tie"),
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc")
+    unique = docs.groupBy(place).count().where("count > 1").isEmpty()
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), place, (F.lit(0).cast("long") if unique else F.xxhash64("text")).alias("tie"),
                         F.lit(0).alias("start"), data.alias("data"))
     with small_batches(docs.sparkSession):
         quarter = _settle(texts, length // 4, length)
