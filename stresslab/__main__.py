@@ -2,11 +2,12 @@
 
 JOB is one of ``full`` (two early-stopped boosted models, stacker and tuned rank blend),
 ``ensemble`` (three boosted models), ``fast`` (two fixed-round models), ``baseline``
-(logistic regression with profiles and importance), ``ledger-scores`` (score raw-feed
+(logistic regression with profiles and importance), ``save-model`` (fit the
+logistic regression and keep it for later rows), ``ledger-scores`` (score raw-feed
 customers), ``fill-snapshots`` (missing numbers replaced by train medians),
 ``clean-ledger`` (validate and deduplicate the feed) and
 ``build-snapshots`` (roll the raw feed up into snapshots). DATA_DIR holds one
-Parquet file per table; the job writes its outputs under OUT_DIR.
+Parquet or headed CSV file per table; the job writes its outputs under OUT_DIR.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ def main(argv: list[str] | None = None) -> dict:
         "ensemble": scoring.ensemble_job,
         "fast": scoring.fast_job,
         "baseline": baseline.baseline_job,
+        "save-model": baseline.save_model_job,
         "ledger-scores": scoring.ledger_scoring_job,
         "fill-snapshots": preparation.fill_snapshots_job,
         "clean-ledger": ledger.load_clean_ledger_job,

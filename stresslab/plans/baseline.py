@@ -9,6 +9,7 @@ the rows the model is fitted on. The intercept is penalised like a coefficient
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from stresslab.operators import prep as P
 from stresslab.operators.models import LogisticFit, fit_logistic, risk_drivers
 from stresslab.operators.ranking import cumulative_before, hash_order
 from stresslab.operators.scores import attach_scores
-from stresslab.plans.common import numeric_features, snapshots, stored
+from stresslab.plans.common import kept, numeric_features, snapshots, stored
 from stresslab.plans.preparation import input_names, model_matrix, score_template
 from stresslab.session import cut_lineage
 from stresslab.sources.sinks import write_score_file, write_table
@@ -69,22 +70,28 @@ def fit_baseline(train: DataFrame, label: str = layout.LABEL) -> Baseline:
     return Baseline(medians, cols, dummies, scale, fit, input_names(cols, dummies))
 
 
-_FITS: dict[tuple[str, str, str], object] = {}
+def save_baseline(spark: SparkSession, model: Baseline, path: str) -> str:
+    """Write a fitted model with all its preparation values as one JSON document; fails where ``path`` exists."""
+    fields = {k: v for k, v in vars(model).items() if k != "fit"} | {"fit": vars(model.fit)}
+    spark.createDataFrame([(json.dumps(fields),)], "value string").coalesce(1).write.text(path)
+    return path
 
 
-def _key(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str, str]:
-    """Results are kept per Spark application, input folder and job."""
-    return spark.sparkContext.applicationId, data_dir, job
+def load_baseline(spark: SparkSession, path: str) -> Baseline:
+    """The model that :func:`save_baseline` wrote, with every number as it was."""
+    fields = json.loads(spark.read.text(path).first()["value"])
+    fields["dummies"] = [tuple(d) for d in fields["dummies"]]
+    fields["scale"] = {c: tuple(v) for c, v in fields["scale"].items()}
+    return Baseline(**fields | {"fit": LogisticFit(**fields["fit"])})
 
 
-def _memo(key, build):
-    if key not in _FITS:
-        _FITS[key] = build()
-    return _FITS[key]
+def save_model_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Fit the baseline on all labelled snapshots and save it for scoring rows that arrive later."""
+    return {"model": save_baseline(spark, full_fit(spark, data_dir), f"{out_dir}/model")}
 
 
 def full_fit(spark: SparkSession, data_dir: str) -> Baseline:
-    return _memo(_key(spark, data_dir, "all"), lambda: fit_baseline(snapshots(spark, data_dir)[0]))
+    return kept(spark, data_dir, "all", lambda: fit_baseline(snapshots(spark, data_dir)[0]))
 
 
 def split_fit(spark: SparkSession, data_dir: str) -> tuple[Baseline, DataFrame]:
@@ -98,7 +105,7 @@ def split_fit(spark: SparkSession, data_dir: str) -> tuple[Baseline, DataFrame]:
         model = fit_baseline(part)
         scored = cut_lineage(model.score(valid, [layout.ID, layout.LABEL]))
         return model, valid, scored
-    return _memo(_key(spark, data_dir, "split"), build)
+    return kept(spark, data_dir, "split", build)
 
 
 def baseline_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +182,7 @@ def permutation_importance_table(model: Baseline, valid: DataFrame, repeats: int
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     model, valid, _ = split_fit(spark, data_dir)
-    return _memo(_key(spark, data_dir, "perm"), lambda: cut_lineage(permutation_importance_table(model, valid)))
+    return kept(spark, data_dir, "perm", lambda: cut_lineage(permutation_importance_table(model, valid)))
 
 
 def top_feature_importance(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:

@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stresslab import layout
 from stresslab.operators.features import union_snapshots
+from stresslab.session import folder_state
 from stresslab.sources.tables import read_snapshots, read_table
 
+T = TypeVar("T")
+_KEPT: dict[tuple, object] = {}
+
+
+def kept(spark: SparkSession, data_dir: str, job: str, build: Callable[[], T]) -> T:
+    """The result of ``build``, kept for as long as the Spark application and the tables of the folder stay the same."""
+    key = (spark.sparkContext.applicationId, data_dir, folder_state(spark, data_dir), job)
+    if key not in _KEPT:
+        _KEPT[key] = build()
+    return _KEPT[key]
+
 
 def snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Labelled and unlabelled snapshots, read with the dictionary's declared schema."""

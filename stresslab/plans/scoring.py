@@ -25,7 +25,7 @@ from stresslab.operators.metrics import assert_unique, auc_and_logloss
 from stresslab.operators.models import fit_logistic, probability_of_one
 from stresslab.operators.ranking import percentile_rank
 from stresslab.operators.scores import score_ranges
-from stresslab.plans.common import snapshots
+from stresslab.plans.common import kept, snapshots
 from stresslab.plans.features import clean_features
 from stresslab.plans.ledger import built_snapshots
 from stresslab.session import cut_lineage, scratch_path
@@ -48,8 +48,6 @@ FAST = [
 ]
 MIN_ROUNDS = 250  # the least round count that a fit without early stopping is given
 
-_RESULTS: dict[tuple[str, str, str], dict] = {}
-
 
 def fit_names(fit, names: list[str]):
     """The same fitted stacker applied to differently named score columns (validation -> test)."""
@@ -58,21 +56,13 @@ def fit_names(fit, names: list[str]):
     return LogisticFit(list(names), list(fit.coefficients), fit.intercept)
 
 
-def _key(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str, str]:
-    """Results are kept per Spark application, input folder and job."""
-    return spark.sparkContext.applicationId, data_dir, job
-
-
-def _memo(key: tuple[str, str], build):
-    if key not in _RESULTS:
-        _RESULTS[key] = build()
-    return _RESULTS[key]
-
-
 def encoded_frames(train_part: DataFrame, others: dict[str, DataFrame], categorical: list[str],
-                   encoding: str) -> tuple[dict[str, DataFrame], list[str]]:
+                   encoding: str, labelled: DataFrame | None = None) -> tuple[dict[str, DataFrame], list[str]]:
     """Feature tables with the categories replaced by numbers fitted on ``train_part``.
 
+    Level codes, which hold nothing of the labels, are fitted on all ``labelled`` rows, so that a level has the
+    same code whichever rows a model is trained on.
+
     'target': smoothed label means, out of fold for the training rows; 'ordinal':
     code-point-ordered level codes; 'none': the categories are dropped. Encodings
     are applied with broadcast lookups, so no feature table is shuffled.
@@ -82,7 +72,7 @@ def encoded_frames(train_part: DataFrame, others: dict[str, DataFrame], categori
     if encoding == "none":
         return {k: v.drop(*categorical) for k, v in frames.items()}, feats
     if encoding == "ordinal":
-        levels = P.category_levels(train_part, categorical, fill=P.UNKNOWN)
+        levels = P.category_levels(train_part if labelled is None else labelled, categorical, fill=P.UNKNOWN)
         out = {k: P.ordinal_encode(v, levels, categorical, suffix="__code").drop(*categorical) for k, v in frames.items()}
         return out, feats + [f"{c}__code" for c in categorical]
     table, prior = P.fit_target_encoding(train_part, categorical, layout.LABEL)
@@ -105,7 +95,7 @@ def model_inputs(train_feats: DataFrame, test_feats: DataFrame, encoding: str, v
         others = {"valid": labelled.filter(F.col("split") == "valid").drop("split"), "test": test_feats}
     else:
         train_part, others = train_feats, {"test": test_feats}
-    frames, feats = encoded_frames(train_part, others, layout.CATEGORICAL, encoding)
+    frames, feats = encoded_frames(train_part, others, layout.CATEGORICAL, encoding, labelled=train_feats)
     out = {}
     for k, v in frames.items():
         y = f"CAST({layout.LABEL} AS DOUBLE)" if layout.LABEL in v.columns else "CAST(NULL AS DOUBLE)"
@@ -179,7 +169,7 @@ def full_stack_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
 
 
 def _full(spark: SparkSession, data_dir: str) -> dict:
-    return _memo(_key(spark, data_dir, "full"), lambda: full_stack_job(spark, data_dir, scratch_path(spark, "full-stack")))
+    return kept(spark, data_dir, "full", lambda: full_stack_job(spark, data_dir, scratch_path(spark, "full-stack")))
 
 
 def score_full_stack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +194,7 @@ def boosted_sampled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Vector frames of the 467 features, split into training, validation and test rows."""
-    return _memo(_key(spark, data_dir, "ensemble frames"),
+    return kept(spark, data_dir, "ensemble frames",
                  lambda: model_inputs(*full_features(spark, data_dir, flow_trends=False), "target"))
 
 
@@ -213,7 +203,7 @@ def ensemble_model(spark: SparkSession, data_dir: str, number: int):
     def build():
         frames = ensemble_frames(spark, data_dir)
         return fit_boosted(frames["train"], ENSEMBLE[number], frames["valid"], track_train_loss=ENSEMBLE[number].name == "m3")
-    return _memo(_key(spark, data_dir, f"ensemble model {number}"), build)
+    return kept(spark, data_dir, f"ensemble model {number}", build)
 
 
 def ensemble_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
@@ -261,7 +251,7 @@ def ensemble_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
 
 
 def _ensemble(spark: SparkSession, data_dir: str) -> dict:
-    return _memo(_key(spark, data_dir, "ensemble"), lambda: ensemble_job(spark, data_dir, scratch_path(spark, "ensemble")))
+    return kept(spark, data_dir, "ensemble", lambda: ensemble_job(spark, data_dir, scratch_path(spark, "ensemble")))
 
 
 def score_three_model_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,15 +295,15 @@ def fast_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def _fast_scores(spark: SparkSession, data_dir: str, number: int) -> DataFrame:
     """Test scores of one fixed-round model. Each model is kept by itself, so a query fits only what it returns."""
     def build() -> DataFrame:
-        frames = _memo(_key(spark, data_dir, "fast frames"), lambda: fast_frames(spark, data_dir))
+        frames = kept(spark, data_dir, "fast frames", lambda: fast_frames(spark, data_dir))
         model = fit_fixed_rounds(frames["train"], FAST[number])
         return cut_lineage(model.transform(frames["test"]).select(layout.ID, probability_of_one().alias(f"p{number + 1}")))
-    return _memo(_key(spark, data_dir, f"fast model {number}"), build)
+    return kept(spark, data_dir, f"fast model {number}", build)
 
 
 def fast_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Two fixed-round models on all labelled rows, combined by fixed linear and rank blends."""
-    _memo(_key(spark, data_dir, "fast frames"), lambda: fast_frames(spark, data_dir))
+    kept(spark, data_dir, "fast frames", lambda: fast_frames(spark, data_dir))
     with ThreadPoolExecutor(len(FAST)) as pool:  # the fits are independent; Spark runs their jobs side by side
         first, second = pool.map(lambda number: _fast_scores(spark, data_dir, number), range(len(FAST)))
     eps = 1e-7
@@ -327,7 +317,7 @@ def fast_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
 
 
 def _fast(spark: SparkSession, data_dir: str) -> dict:
-    return _memo(_key(spark, data_dir, "fast"), lambda: fast_job(spark, data_dir, scratch_path(spark, "fast")))
+    return kept(spark, data_dir, "fast", lambda: fast_job(spark, data_dir, scratch_path(spark, "fast")))
 
 
 def score_fast_blend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,7 +334,7 @@ def ledger_rounds(spark: SparkSession, data_dir: str) -> dict:
         model = ensemble_model(spark, data_dir, 2)
         valid = _scores(model, ensemble_frames(spark, data_dir)["valid"], "s")
         return _model_summary(model, valid, "s", 1e-7, ENSEMBLE[2].rounds, floor=MIN_ROUNDS)
-    return _memo(_key(spark, data_dir, "ledger rounds"), build)
+    return kept(spark, data_dir, "ledger rounds", build)
 
 
 def score_ledger_customers_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,4 +363,4 @@ def ledger_scoring_job(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
 
 def score_ledger_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _memo(_key(spark, data_dir, "ledger"), lambda: ledger_scoring_job(spark, data_dir, scratch_path(spark, "ledger-scores")))
+    return kept(spark, data_dir, "ledger", lambda: ledger_scoring_job(spark, data_dir, scratch_path(spark, "ledger-scores")))

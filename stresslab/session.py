@@ -90,6 +90,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
+def folder_state(spark: SparkSession, path: str) -> tuple:
+    """Name, size and time of change of everything directly in a folder; differs once a table in it is rewritten."""
+    fs, jpath = _fs(spark, path)
+    return tuple(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(jpath)))
+
+
 def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     """Version numbers of ``{table_path}/v=N`` folders whose write committed (``_SUCCESS`` present)."""
     out = []
