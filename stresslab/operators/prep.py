@@ -84,31 +84,50 @@ def long_values(df: DataFrame, cols: list[str], keep: list[str] | None = None) -
     return out.filter(F.col("value").isNotNull())
 
 
+BRACKET_ACCURACY = 1000
+
+
+def median_brackets(df: DataFrame, cols: list[str], accuracy: int = BRACKET_ACCURACY) -> dict[str, tuple[int, float, float]]:
+    """(finite values, low, high) per column: the middle values lie from ``low`` to ``high``.
+
+    Quantile sketches give both ends in one scan. Their rank error is at most 1 in ``accuracy``, and the ends
+    are asked for twice as far from the middle. Columns without a finite value are left out."""
+    ends = f"array({0.5 - 2 / accuracy}D, {0.5 + 2 / accuracy}D), {accuracy}"
+    values = [f"CAST({q(c)} AS DOUBLE) AS v{i}" for i, c in enumerate(cols)]
+    finite = [f"IF(isnan(v{i}) OR abs(v{i}) = double('inf'), NULL, v{i}) AS v{i}" for i in range(len(cols))]
+    sketches = ", ".join(f"percentile_approx(v{i}, {ends})" for i in range(len(cols)))
+    counts = ", ".join(f"count(v{i})" for i in range(len(cols)))
+    found = df.selectExpr(*values).selectExpr(*finite).selectExpr(f"array({counts}) AS n", f"array({sketches}) AS ends").first()
+    return {c: (n, *low_high) for c, n, low_high in zip(cols, found["n"], found["ends"]) if n}
+
+
 def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:
     """Exact median of each column's finite values (mean of the two middle values for an even count).
 
-    Distributed: values are counted per (column, value), their ranks come from
-    :func:`cumulative_before`, and the one or two middle values are picked out.
-    No group is collected into one task. NULL when a column has no finite value.
+    A first scan brackets each median, a second one keeps the values inside the bracket and only counts those
+    below it. So less than one cell in a hundred is shuffled, apart from ties, which are one row each. The
+    ranks come from :func:`cumulative_before`; no group is collected into one task. NULL when a column has no
+    finite value.
     """
-    values = long_values(df, cols)
-    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    cum = cumulative_before(counts, "value", ["cnt"], ["column_name"])
-    # Read off the ranked table, which is stored; ``counts`` would scan the input again.
-    totals = cum.groupBy("column_name").agg(F.sum("cnt").alias("m"))
-    cum = cum.join(F.broadcast(totals), "column_name")
-    lo = F.floor((F.col("m") + 1) / 2)
-    hi = F.ceil((F.col("m") + 1) / 2)
-    start = F.col("before_cnt") + 1
-    end = F.col("before_cnt") + F.col("cnt")
-    picked = cum.select(
-        "column_name",
-        F.when((start <= lo) & (lo <= end), F.col("value")).alias("lo_v"),
-        F.when((start <= hi) & (hi <= end), F.col("value")).alias("hi_v"),
-    ).filter(F.col("lo_v").isNotNull() | F.col("hi_v").isNotNull())
-    med = picked.groupBy("column_name").agg(((F.max("lo_v") + F.max("hi_v")) / 2.0).alias("median"))
+    brackets = median_brackets(df, cols)
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, position int")
-    return F.broadcast(names).join(med, "column_name", "left").orderBy("position").select("column_name", "median")
+    if not brackets:
+        return names.orderBy("position").select("column_name", F.lit(None).cast("double").alias("median"))
+    entries = []
+    for c, (_, low, high) in brackets.items():
+        value = f"CAST({q(c)} AS DOUBLE)"
+        # All values below the bracket become one, so they are counted before anything is shuffled.
+        entries.append(f"named_struct('column_name', '{c}', 'value', CASE WHEN isnan({value}) OR abs({value}) = double('inf') THEN NULL "
+                       f"WHEN {value} < {low!r}D THEN double('-inf') WHEN {value} <= {high!r}D THEN {value} END)")
+    counts = (df.selectExpr(f"inline(array({', '.join(entries)}))").where("value IS NOT NULL")
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
+    sizes = df.sparkSession.createDataFrame([(c, n) for c, (n, _, _) in brackets.items()], "column_name string, m long")
+    cum = cumulative_before(counts, "value", ["cnt"], ["column_name"]).join(F.broadcast(sizes), "column_name")
+    start, end = F.col("before_cnt") + 1, F.col("before_cnt") + F.col("cnt")
+    middle = [F.expr("(m + 1) div 2"), F.expr("(m + 2) div 2")]
+    med = cum.groupBy("column_name").agg(sum(F.max(F.when(rank.between(start, end), F.col("value"))) for rank in middle).alias("twice"))
+    return (F.broadcast(names).join(med, "column_name", "left").orderBy("position")
+            .select("column_name", (F.col("twice") / 2.0).alias("median")))
 
 
 def approx_medians(df: DataFrame, cols: list[str], accuracy: int = 10_000) -> DataFrame:
@@ -137,9 +156,11 @@ def impute(df: DataFrame, medians: dict[str, float | None], default: float = 0.0
 
 def missing_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """(column_name, missing) where missing means NULL, NaN or infinite."""
-    wide = df.agg(*[F.count(F.when(is_missing_or_non_finite(c), F.lit(1))).alias(c) for c in cols])
-    return wide.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(q(c)).alias("missing"))
-                                          for c in cols])))
+    # As SQL text: one parse a column is much quicker than building its expression piece by piece.
+    values = df.selectExpr(*[f"CAST({q(c)} AS DOUBLE) AS v{i}" for i, c in enumerate(cols)])
+    wide = values.selectExpr(*[f"count_if(v{i} IS NULL OR isnan(v{i}) OR abs(v{i}) = double('inf')) AS v{i}" for i in range(len(cols))])
+    entries = ", ".join(f"named_struct('column_name', '{c}', 'missing', v{i})" for i, c in enumerate(cols))
+    return wide.selectExpr(f"inline(array({entries}))")
 
 
 def category_levels(train: DataFrame, cols: list[str], fill: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from stresslab.functions.columns import is_nan_or_null
 from stresslab.functions.trend import q
 from stresslab.operators.prep import long_values
 from stresslab.operators.ranking import cumulative_before
+from stresslab.session import cut_lineage
 
 INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
@@ -230,26 +231,33 @@ def histograms(df: DataFrame, cols: list[str]) -> DataFrame:
     return out.select("column_name", "bin", "lower", "upper", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
+# exp(-39^2 / 2) is 0 in double arithmetic, so a value adds nothing to points further away than so many bandwidths.
+KERNEL_REACH = 39.0
+
+
 def density_curves(df: DataFrame, cols: list[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid from min to max, Scott bandwidth ``sd * n^(-1/5)``.
 
-    Each value meets each of the ``points`` grid points once (a fixed fan-out),
-    and the per-point sums aggregate map-side into columns x points groups.
-    Columns with n < 2 or sd = 0 give no rows.
+    Each value meets the grid points that it adds something to. The bandwidth shrinks as the table grows, and
+    with it the number of these points. The sums aggregate map-side into columns x points groups. Columns with
+    n < 2 or sd = 0 give no rows.
     """
     values = long_values(df, cols)
     summary = column_summary(values).filter((F.col("n") >= 2) & (F.col("sd") > 0))
-    summary = summary.withColumn("bw", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     step = (F.col("max_v") - F.col("min_v")) / F.lit(float(points - 1))
-    grid_x = F.when(F.col("point") == points - 1, F.col("max_v")).otherwise(F.col("point") * step + F.col("min_v"))
-    staged = values.join(F.broadcast(summary.select("column_name", "n", "min_v", "max_v", "bw")), "column_name")
-    staged = staged.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    summary = cut_lineage(summary.select("column_name", "n", "min_v", "max_v", step.alias("step"),
+                                         (F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("bw")))
+    staged = values.join(F.broadcast(summary), "column_name")
+    reach = F.lit(KERNEL_REACH) * F.col("bw")
+    first = F.greatest(F.lit(0), F.floor((F.col("value") - reach - F.col("min_v")) / F.col("step")).cast("int"))
+    last = F.least(F.lit(points - 1), F.ceil((F.col("value") + reach - F.col("min_v")) / F.col("step")).cast("int"))
+    staged = staged.select("*", F.explode(F.sequence(first, last)).alias("point"))
+    grid_x = F.when(F.col("point") == points - 1, F.col("max_v")).otherwise(F.col("point") * F.col("step") + F.col("min_v"))
     u = (grid_x - F.col("value")) / F.col("bw")
-    kernel = F.exp(-0.5 * u * u) / F.lit(math.sqrt(2.0 * math.pi))
-    dens = staged.groupBy("column_name", "point").agg(
-        F.first(grid_x).alias("x"), F.sum(kernel).alias("__s"), F.first("n").alias("n"), F.first("bw").alias("bw"))
-    return dens.select("column_name", F.col("point").cast("int").alias("point"), "x",
-                       (F.col("__s") / (F.col("n") * F.col("bw"))).alias("density"))
+    sums = staged.groupBy("column_name", "point").agg(F.sum(F.exp(-0.5 * u * u) / F.lit(math.sqrt(2.0 * math.pi))).alias("__s"))
+    grid = summary.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")).withColumn("x", grid_x)
+    return (grid.join(sums, ["column_name", "point"], "left")
+            .select("column_name", "point", "x", (F.coalesce("__s", F.lit(0.0)) / (F.col("n") * F.col("bw"))).alias("density")))
 
 
 def numeric_quality(long: DataFrame) -> DataFrame:

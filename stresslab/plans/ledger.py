@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stresslab import layout
 from stresslab.operators import ledger as L
 from stresslab.operators.features import to_long
 from stresslab.plans.common import stored
-from stresslab.session import committed_versions, scratch_path
+from stresslab.session import committed_versions, list_dirs, scratch_path
 from stresslab.sources.sinks import write_table
 
+BALANCE_COLUMNS = "customer_id string, balance_date date, balance double, recorded_at timestamp_ntz"
+
 
 def load_clean_ledger_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Validate the feed and write three tables under ``out_dir``: the clean ledger
@@ -54,30 +57,38 @@ def daily_average_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.daily_average_balance(stored(spark, data_dir, "daily_balances"))
 
 
+def month_folders(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """The folder that holds the newest committed rows of each month of the balance table."""
+    newest = {}
+    for version in committed_versions(spark, table_path):
+        newest |= {month: f"{table_path}/v={version}/{month}" for month in list_dirs(spark, f"{table_path}/v={version}")}
+    return newest
+
+
 def upsert_daily_balances_job(spark: SparkSession, updates: DataFrame, table_path: str) -> str:
-    """Merge balance rows into the versioned balance table at ``table_path``.
+    """Merge balance rows into the balance table at ``table_path``; only the months that they touch are rewritten.
 
-    Each merge writes ``v=N+1`` from the newest committed version plus the batch;
-    readers take the newest committed version, so a failed run leaves the table as
-    it was, and applying a batch twice changes nothing because the merge keeps the
-    latest recording per (customer_id, balance_date).
+    Each merge writes ``v=N+1`` with one folder for every month of the batch, and readers take the newest
+    committed folder of each month. So a failed run leaves the table as it was, and applying a batch twice
+    changes nothing, because the merge keeps the latest recording per (customer_id, balance_date).
     """
-    versions = committed_versions(spark, table_path)
-    if versions:
-        merged = L.merge_balances(spark.read.parquet(f"{table_path}/v={versions[-1]}"), updates)
-    else:
-        merged = L.restated_balances(updates)
-    target = f"{table_path}/v={(versions[-1] + 1) if versions else 1}"
-    write_table(merged, target)
+    month = F.coalesce(F.date_format("balance_date", "yyyy-MM"), F.lit("none"))
+    touched = {f"month={r[0]}" for r in updates.select(month).distinct().collect()}  # twelve a year
+    stored_rows = [path for name, path in month_folders(spark, table_path).items() if name in touched]
+    merged = L.merge_balances(spark.read.schema(BALANCE_COLUMNS).parquet(*stored_rows), updates) if stored_rows else L.restated_balances(updates)
+    # Folders of failed merges keep their number, so nothing is overwritten.
+    used = [int(name[2:]) for name in list_dirs(spark, table_path) if name.startswith("v=")]
+    target = f"{table_path}/v={max(used, default=0) + 1}"
+    merged.withColumn("month", month).write.partitionBy("month").parquet(target)
     return target
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest committed version of a versioned table."""
-    versions = committed_versions(spark, table_path)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {table_path}")
-    return spark.read.parquet(f"{table_path}/v={versions[-1]}")
+    """The current rows of the balance table."""
+    folders = month_folders(spark, table_path)
+    if not folders:
+        return spark.createDataFrame([], BALANCE_COLUMNS)
+    return spark.read.schema(BALANCE_COLUMNS).parquet(*folders.values())
 
 
 def upsert_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
