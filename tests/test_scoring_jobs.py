@@ -6,14 +6,14 @@ from dataclasses import replace
 
 import pytest
 
-from stresslab.plans import scoring
+from stresslab.plans import common, scoring
 
 
 @pytest.fixture
 def few_rounds(monkeypatch):
     monkeypatch.setattr(scoring, "ENSEMBLE", [replace(c, max_depth=3, rounds=5, patience=2) for c in scoring.ENSEMBLE])
     monkeypatch.setattr(scoring, "MIN_ROUNDS", 3)
-    monkeypatch.setattr(scoring, "_RESULTS", {})
+    monkeypatch.setattr(common, "_KEPT", {})
 
 
 def test_ensemble_and_raw_feed_scores(spark, sf001, few_rounds):
