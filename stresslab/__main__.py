@@ -5,8 +5,10 @@ JOB is one of ``full`` (two early-stopped boosted models, stacker and tuned rank
 (logistic regression with profiles and importance), ``save-model`` (fit the
 logistic regression and keep it for later rows), ``ledger-scores`` (score raw-feed
 customers), ``fill-snapshots`` (missing numbers replaced by train medians),
-``clean-ledger`` (validate and deduplicate the feed) and
-``build-snapshots`` (roll the raw feed up into snapshots). DATA_DIR holds one
+``clean-ledger`` (validate and deduplicate the feed), ``build-snapshots`` (roll the
+raw feed up into snapshots), ``publish-snapshots`` (the same from what had arrived by
+the snapshot date, as a table that can be corrected) and ``calibrated`` (baseline
+probabilities turned into observed stress rates). DATA_DIR holds one
 Parquet or headed CSV file per table; the job writes its outputs under OUT_DIR.
 """
 
@@ -17,7 +19,7 @@ import json
 
 
 def main(argv: list[str] | None = None) -> dict:
-    from stresslab.plans import baseline, ledger, preparation, scoring
+    from stresslab.plans import baseline, calibration, corrections, ledger, preparation, scoring
     from stresslab.session import build_session
 
     jobs = {
@@ -30,6 +32,8 @@ def main(argv: list[str] | None = None) -> dict:
         "fill-snapshots": preparation.fill_snapshots_job,
         "clean-ledger": ledger.load_clean_ledger_job,
         "build-snapshots": lambda spark, data, out: {"snapshots": ledger.build_snapshots_job(spark, data, f"{out}/snapshots")},
+        "publish-snapshots": lambda spark, data, out: {"snapshots": corrections.publish_snapshots_job(spark, data, f"{out}/snapshots")},
+        "calibrated": calibration.calibrated_scoring_job,
     }
     parser = argparse.ArgumentParser(prog="python -m stresslab", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(jobs))

@@ -72,7 +72,7 @@ def _newton_partials(d: int, beta_bc):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x = np.asarray(batch.column("x").values.to_numpy(zero_copy_only=False), dtype=float).reshape(-1, d - 1)
+            x = np.asarray(batch.column("x").flatten().to_numpy(zero_copy_only=False), dtype=float).reshape(-1, d - 1)
             x = np.hstack([x, np.ones((x.shape[0], 1))])
             y = batch.column("y").to_numpy(zero_copy_only=False).astype(float)
             w = batch.column("w").to_numpy(zero_copy_only=False).astype(float)

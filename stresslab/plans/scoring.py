@@ -347,7 +347,7 @@ def score_ledger_customers_rounds(spark: SparkSession, data_dir: str) -> DataFra
 def ledger_scoring_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Build snapshots from the raw feed, fit on the labelled snapshots, score every profiled customer."""
     built_path = f"{out_dir}/built_snapshots"
-    built_snapshots(spark, data_dir).write.mode("overwrite").parquet(built_path)
+    built_snapshots(spark, data_dir).write.parquet(built_path)
     built = spark.read.parquet(built_path)
     train, _ = snapshots(spark, data_dir)
     # Cut here, or the planner inlines the stacked feature expressions into every encoded column.
@@ -358,7 +358,7 @@ def ledger_scoring_job(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     model = fit_fixed_rounds(frames["train"], replace(ENSEMBLE[2], name="ledger", rounds=rounds, patience=None))
     scores = model.transform(frames["test"]).select(
         F.col(layout.ID).alias("customer_id"), probability_of_one().alias("stress_probability"))
-    scores.write.mode("overwrite").parquet(f"{out_dir}/scores")
+    scores.write.parquet(f"{out_dir}/scores")
     return spark.read.parquet(f"{out_dir}/scores")
 
 

@@ -1,4 +1,4 @@
-"""Writers for score files, reports and intermediate tables."""
+"""Writers for score files, reports and intermediate tables. All fail where the path exists: nothing is replaced."""
 
 from __future__ import annotations
 
@@ -14,19 +14,19 @@ def write_score_file(scores: DataFrame, path: str, single_file: bool = False, or
     out = scores
     if single_file:
         out = out.orderBy(order_by or out.columns[0]).coalesce(1)
-    out.write.mode("overwrite").option("header", "true").csv(path)
+    out.write.option("header", "true").csv(path)
     return path
 
 
 def write_json_report(report: DataFrame, path: str) -> str:
     """Write a (small) report DataFrame as JSON lines in one part."""
-    report.coalesce(1).write.mode("overwrite").json(path)
+    report.coalesce(1).write.json(path)
     return path
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write a Parquet table, replacing what the path held."""
-    writer = df.write.mode("overwrite")
+    """Write a Parquet table."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -38,5 +38,5 @@ def write_json_document(spark, document: dict, path: str) -> str:
     import json
 
     spark.createDataFrame([(json.dumps(document, indent=2, sort_keys=False),)], "value string") \
-        .coalesce(1).write.mode("overwrite").text(path)
+        .coalesce(1).write.text(path)
     return path
