@@ -1,9 +1,11 @@
-"""URL filter: fixed host and path rules first, then a tree of path templates learned per host.
+"""URL filter: fixed host and path rules first, then trees of path templates.
 
-Per host, path segments form a tree. A segment that varies (a number, an identifier, or one of very many
-siblings without enough labelled examples) becomes a wildcard. URLs that a rule decides are the labelled examples; the share of blocked ones
-under each branch, smoothed towards the branch above, says whether its other URLs are rejected. A branch
-whose share does not differ from the branch above by more than chance is merged with it.
+A path's template has a wildcard for every segment that varies (a number or an identifier). The templates of
+a host form a tree. URLs that a rule decides are the labelled examples; the share of blocked ones under a
+branch, smoothed towards the branch above, says whether its other URLs are rejected. A branch whose share
+does not differ from the branch above by more than chance is merged with it. The tree is followed down only
+while the examples under a branch still disagree, so long paths cost nothing by themselves. Hosts without
+labelled examples are judged by one tree of all hosts' templates together.
 
 Defined results: a null URL or one without ``://`` has an empty host and path and is judged by the share of
 all labelled URLs; repeated rows get equal verdicts; an empty table gives an empty result.
@@ -21,11 +23,6 @@ from stresslab.sources.tables import read_table
 # (host, path prefix, verdict); a rule covers subdomains too, and the longest that fits wins.
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block")]
-# Levels of the tree at least; it grows with the longest path.
-LEVELS = 4
-# A place with more different segments than this holds identifiers, except for segments with labelled examples of their own.
-MAX_SIBLINGS = 50
-OWN_EXAMPLES = 10
 VARIABLE = r"[0-9]|^[0-9a-fA-F-]{16,}$"
 # Examples that the branch above is worth when a branch's share is smoothed.
 SMOOTHING = 5.0
@@ -52,55 +49,63 @@ def apply_rules(urls: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     return urls.withColumn("__choice", choice).select("*", "__choice.rule", "__choice.ruled").drop("__choice")
 
 
-def path_templates(urls: DataFrame) -> DataFrame:
-    """Add ``t1``, ``t2``, ...: the template of the first one, two, ... path segments, with wildcards."""
-    out = urls.withColumn("__segments", F.expr("filter(split(path, '/'), s -> s <> '')")).withColumn("t0", F.lit(""))
-    longest = out.agg(F.max(F.size("__segments"))).first()[0] or 0
-    for level in range(1, max(LEVELS, longest) + 1):
-        parent, here = f"t{level - 1}", f"t{level}"
-        segment = F.coalesce(F.get("__segments", F.lit(level - 1)), F.lit(""))
-        out = out.withColumn("__segment", F.when(segment.rlike(VARIABLE), F.lit("*")).otherwise(segment))
-        if level > LEVELS:
-            out = cut_lineage(out)
-        siblings = out.groupBy("host", parent, "__segment").agg(F.count("ruled").alias("n"))
-        crowded = (siblings.groupBy("host", parent)
-                   .agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.when(F.col("n") >= OWN_EXAMPLES, F.col("__segment"))).alias("__sections"))
-                   .where(F.col("n") > MAX_SIBLINGS).select("host", parent, "__sections"))
-        merged = F.col("__sections").isNotNull() & ~F.array_contains("__sections", F.col("__segment"))
-        out = (out.join(sized_lookup(crowded), ["host", parent], "left")
-               .withColumn(here, F.when(F.col("__segment") == "", F.col(parent))
-                           .otherwise(F.concat(F.col(parent), F.lit("/"), F.when(merged, "*").otherwise(F.col("__segment")))))
-               .drop("__sections", "__segment"))
-    return out.drop("__segments", "t0")
-
-
-def template_levels(templated: DataFrame) -> list[str]:
-    return [c for c in templated.columns if c[0] == "t" and c[1:].isdigit()]
-
-
-def template_shares(templated: DataFrame) -> DataFrame:
-    """Smoothed share of blocked URLs of every template: (host, t1, t2, ..., blocked_share)."""
-    levels = template_levels(templated)
-    shares = templated.groupBy("host", *levels).agg(F.count("ruled").alias("n"), F.count_if(F.col("ruled") == "block").alias("blocked"))
-    shares = cut_lineage(shares)
-    whole = shares.agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")).first()
-    shares = shares.withColumn("blocked_share", F.lit(((whole["blocked"] or 0) + 1) / ((whole["n"] or 0) + 2)))
-    for depth in range(len(levels) + 1):
-        branch = Window.partitionBy("host", *levels[:depth])
-        n, blocked, above = F.sum("n").over(branch), F.sum("blocked").over(branch), F.col("blocked_share")
-        own = (blocked + SMOOTHING * above) / (n + SMOOTHING)
-        error = F.sqrt(above * (1 - above) / F.greatest(n, F.lit(1)))
-        shares = shares.withColumn("blocked_share", F.when((n > 0) & (F.abs(blocked / F.greatest(n, F.lit(1)) - above) > DIFFERENT * error), own).otherwise(above))
-    return shares.select("host", *levels, "blocked_share")
+def path_template(path: str = "path") -> F.Column:
+    """The path with a wildcard for each segment that varies, without empty segments."""
+    segments = f"filter(split({path}, '/'), s -> s <> '')"
+    return F.expr(f"array_join(transform({segments}, s -> concat('/', IF(s RLIKE '{VARIABLE}', '*', s))), '')")
+
+
+def _follow(templates: DataFrame, share: float, n: int) -> DataFrame:
+    """(place, template, branch, blocked_share) for ``templates`` (place, template, n, blocked).
+
+    ``branch`` is the last branch on the way down whose share differs from the one above it. ``share`` and
+    ``n`` are those of all examples. Examples count once: a branch with all those of the branch above adds nothing."""
+    live = templates.select("*", F.lit("").alias("branch"), F.lit(share).alias("blocked_share"), F.lit(n).cast("long").alias("n_above"))
+    settled, depth = None, 1
+    while True:
+        live = live.withColumn("here", F.substring_index("template", "/", depth))
+        nodes = live.groupBy("place", "here").agg(F.sum("n").alias("n_here"), F.sum("blocked").alias("blocked_here"))
+        above, here = F.col("blocked_share"), F.col("blocked_here") / F.col("n_here")
+        differs = (F.col("n_here") > 0) & (F.col("n_here") < F.col("n_above"))
+        differs = differs & F.when(F.col("n_here") > 0, F.abs(here - above) > DIFFERENT * F.sqrt(above * (1 - above) / F.col("n_here")))
+        smoothed = (F.col("blocked_here") + SMOOTHING * above) / (F.col("n_here") + SMOOTHING)
+        live = cut_lineage(live.join(sized_lookup(nodes), ["place", "here"]).select(
+            "place", "template", "n", "blocked", F.when(differs, F.col("here")).otherwise(F.col("branch")).alias("branch"),
+            F.when(differs, smoothed).otherwise(above).alias("blocked_share"), F.col("n_here").alias("n_above"),
+            ((F.col("blocked_here") % F.greatest("n_here", F.lit(1)) > 0) & (F.col("here") != F.col("template"))).alias("mixed")))
+        done = live.where("NOT mixed").select("place", "template", "branch", "blocked_share")
+        settled = done if settled is None else settled.unionByName(done)
+        live = live.where("mixed").drop("mixed")
+        if live.isEmpty():
+            return settled
+        depth += 1
+
+
+def learn_templates(urls: DataFrame) -> DataFrame:
+    """(place, template, branch, blocked_share) for ``urls`` (host, template, ruled): one row per template of each
+    host with labelled URLs, and one per template of all hosts together under the empty place."""
+    counts = cut_lineage(urls.groupBy("host", "template").agg(F.count("ruled").alias("n"), F.count_if(F.col("ruled") == "block").alias("blocked")))
+    whole = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")).first()
+    labelled = sized_lookup(counts.where("host <> ''").groupBy("host").agg(F.sum("n").alias("__n")).where("__n > 0").select("host"))
+    own = counts.join(labelled, "host").withColumnRenamed("host", "place")
+    pooled = counts.groupBy("template").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")).withColumn("place", F.lit(""))
+    return _follow(own.unionByName(pooled), (whole["blocked"] + 1) / (whole["n"] + 2), whole["n"])
+
+
+def judge_urls(urls: DataFrame) -> DataFrame:
+    """Add ``verdict``, ``branch`` and ``blocked_share`` to ``urls`` (host, path, ruled)."""
+    templated = cut_lineage(urls.withColumn("template", path_template()))
+    learned = cut_lineage(learn_templates(templated))
+    own = learned.where("place <> ''").select(F.col("place").alias("host"), "template", F.struct("branch", "blocked_share").alias("__own"))
+    pooled = learned.where("place = ''").select("template", F.struct("branch", "blocked_share").alias("__pooled"))
+    judged = (templated.join(sized_lookup(own), ["host", "template"], "left").join(sized_lookup(pooled), "template", "left")
+              .withColumn("__learned", F.coalesce("__own", "__pooled")))
+    verdict = F.coalesce("ruled", F.when(F.col("__learned.blocked_share") > REJECT_ABOVE, "block").otherwise("allow"))
+    return judged.select(*urls.columns, verdict.alias("verdict"), "__learned.branch", "__learned.blocked_share")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on the URL of every page."""
     host, path = split_url()
     urls = read_table(spark, data_dir, "pages").select("page_id", host.alias("host"), path.alias("path"))
-    templated = cut_lineage(path_templates(apply_rules(urls)))
-    levels = template_levels(templated)
-    judged = templated.join(sized_lookup(template_shares(templated)), ["host", *levels])
-    learned = F.when(F.col("blocked_share") > REJECT_ABOVE, "block").otherwise("allow")
-    return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"),
-                         F.concat("host", levels[-1]).alias("template"), "blocked_share")
+    return judge_urls(apply_rules(urls)).select("page_id", "host", "path", "rule", "verdict", "branch", "blocked_share")
