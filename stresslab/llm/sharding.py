@@ -27,26 +27,56 @@ from stresslab.sources.tables import read_table
 
 SHARDS = 40
 MAX_PARTITIONS = 20_000
-# Most rows that NumPy draws a hypergeometric sample from; larger tables are drawn run by run.
-RUN_ROWS = 900_000_000
+# NumPy draws hypergeometric samples from fewer rows than this.
+NUMPY_ROWS = 1_000_000_000
+
+
+def hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
+    """How many of ``draws`` rows, taken at random without putting back, are among the ``good`` ones; any number of rows.
+
+    Chances are summed over nine standard deviations around the likeliest count; what lies outside weighs
+    less than the rounding of a double."""
+    whole = good + bad
+    middle = (good + 1) * (draws + 1) // (whole + 2)
+    reach = 10 + int(9 * np.sqrt(good / whole * (bad / whole) * draws * ((whole - draws) / max(whole - 1, 1))))
+    low, high = max(0, draws - bad, middle - reach), min(good, draws, middle + reach)
+    k = np.arange(low, high, dtype=np.float64)
+    steps = np.log(good - k) + np.log(draws - k) - np.log(k + 1) - np.log(bad - draws + k + 1)
+    chances = np.concatenate([[0.0], np.cumsum(steps)])
+    summed = np.cumsum(np.exp(chances - chances.max()))
+    return low + int(np.searchsorted(summed, rng.random() * summed[-1], side="right"))
+
+
+def _draw(rng: np.random.Generator, room: np.ndarray, rows: int) -> np.ndarray:
+    """How many of ``rows`` rows go to each shard, whose free places are ``room``."""
+    left = int(room.sum())
+    if left < NUMPY_ROWS:
+        return rng.multivariate_hypergeometric(room, rows, method="marginals")
+    sent = np.zeros_like(room)
+    for shard, places in enumerate(map(int, room)):
+        sent[shard] = hypergeometric(rng, places, left - places, rows)
+        left, rows = left - places, rows - int(sent[shard])
+    return sent
 
 
 def communication_matrix(counts: list[int], shards: int, seed: int) -> np.ndarray:
-    """Rows that each partition sends to each shard; shard totals differ by one at most."""
+    """Rows that each partition sends to each shard; shard totals differ by one at most.
+
+    The rows of one half of the partitions are drawn first, then each half is split in the same way, so that
+    few draws are from very many rows."""
     rng = np.random.default_rng(seed)
     matrix = np.zeros((len(counts), shards), np.int64)
     lucky = rng.permutation(shards)  # the shards that get one row more
-    start, done = 0, 0
-    while start < len(counts):
-        stop, rows = start, 0
-        while stop < len(counts) and (stop == start or rows + counts[stop] <= RUN_ROWS):
-            rows += counts[stop]
-            stop += 1
-        left = (done + rows + shards - 1 - lucky) // shards - (done + shards - 1 - lucky) // shards
-        for p in range(start, stop):
-            matrix[p] = rng.multivariate_hypergeometric(left, counts[p], method="marginals")
-            left = left - matrix[p]
-        start, done = stop, done + rows
+    before = np.concatenate([[0], np.cumsum(np.array(counts, np.int64))])
+    open_ranges = [(0, len(counts), (int(before[-1]) + shards - 1 - lucky) // shards)]
+    while open_ranges:
+        start, stop, room = open_ranges.pop()
+        if stop - start == 1:
+            matrix[start] = room
+        elif stop > start:
+            half = (start + stop) // 2
+            first = _draw(rng, room, int(before[half] - before[start]))
+            open_ranges += [(start, half, first), (half, stop, room - first)]
     return matrix
 
 
