@@ -31,9 +31,12 @@ MAX_WEIGHT = 8.0
 FUZZY_WEIGHT = 3.0
 # Labelled documents of each class that the lexicon is fitted on, at most.
 SAMPLE_PER_CLASS = 10_000
-MAX_TERMS = 4_000
-MIN_TERM = 4
+# Stems have at least and at most this many letters; shorter words are terms as a whole, longer ones match by their start.
+MIN_STEM = 4
+MAX_STEM = 40
 MIN_FUZZY = 5
+# Log odds from which a word speaks for toxicity.
+TELLING = 2.5
 
 WORD = regex.compile(r"[\p{L}\p{M}\p{N}_]+")
 WINDOW = 8
@@ -127,7 +130,7 @@ class FuzzyTrie:
 
 @dataclass
 class ToxicityModel:
-    """Everything a task needs; its size is bounded by ``MAX_TERMS`` and their neighbouring words."""
+    """Everything a task needs; its size is bounded by the labelled sample that it was learned from."""
 
     prior: float
     terms: dict[str, tuple[bool, float]]
@@ -165,17 +168,16 @@ def _context(words: list[str], i: int, text: str, spot: tuple[int, int] | None)
     return factor
 
 
-def _log_odds(toxic: float, clean: float, n_toxic: float, n_clean: float) -> float:
-    return math.log((toxic + 0.5) / (n_toxic + 1)) - math.log((clean + 0.5) / (n_clean + 1))
+def _log_odds(n_toxic: float, n_clean: float) -> F.Column:
+    """How much likelier a word with ``t`` toxic and ``c`` clean documents is in toxic ones."""
+    return F.log((F.col("t") + 0.5) / (n_toxic + 1)) - F.log((F.col("c") + 0.5) / (n_clean + 1))
 
 
-def _surprise(toxic: float, clean: float, share: float) -> float:
+def _surprise(share: float) -> F.Column:
     """Chernoff exponent: minus the log of the chance of so toxic a split if the word had nothing to do with it."""
-    n = toxic + clean
-    x = toxic / n
-    if x <= share:
-        return 0.0
-    return n * (x * math.log(x / share) + ((1 - x) * math.log((1 - x) / (1 - share)) if x < 1 else 0.0))
+    part = F.col("t") / (F.col("t") + F.col("c"))
+    rest = F.when(part < 1, (1 - part) * F.log((1 - part) / (1 - share))).otherwise(0.0)
+    return F.when(part > share, (F.col("t") + F.col("c")) * (part * F.log(part / share) + rest)).otherwise(0.0)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
@@ -183,7 +185,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAM
 
     At most ``sample_per_class`` documents of each class are used, chosen by a hash of their id. Of near
     copies that share their smallest 3-word hash one is kept, so that a text copied a thousand times does
-    not turn its rare words into terms. Word counts stay in Spark; ``MAX_TERMS`` candidates reach the driver."""
+    not turn its rare words into terms. Words are counted and judged in Spark; the terms alone reach the driver."""
     labels = labels.select("doc_id", "toxic").where("toxic IN (0, 1)")
     shares = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     seeds = {t: (False, SEED_WEIGHT) for t in SEED_TERMS}
@@ -206,28 +208,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAM
     vocabulary = (sample.select("toxic", F.explode("w").alias("word")).groupBy("word")
                   .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))).persist()
     share = n_toxic / (n_toxic + n_clean)
-    stems = (vocabulary.where(f"length(word) BETWEEN {MIN_TERM} AND 40")
-             .select("word", "t", "c", F.explode(F.expr(f"transform(sequence({MIN_TERM}, length(word)), k -> left(word, k))")).alias("stem"))
-             .groupBy("stem").agg(F.sum("t").alias("t"), F.sum("c").alias("c"), F.count(F.lit(1)).alias("n_words"),
+    odds = _log_odds(n_toxic, n_clean)
+    lengths = f"IF(length(word) < {MIN_STEM}, array(length(word)), sequence({MIN_STEM}, least(length(word), {MAX_STEM})))"
+    stems = (vocabulary.select("word", "t", "c", F.explode(F.expr(f"transform({lengths}, k -> left(word, k))")).alias("stem"))
+             .groupBy("stem").agg(F.sum("t").alias("t"), F.sum("c").alias("c"), (F.count(F.lit(1)) >= 3).alias("is_open"),
                                   F.min("word").alias("low"), F.max("word").alias("high")))
     chance = math.log(max(2, vocabulary.count())) + 5  # so many candidates are tried
-    # Rates within each class, so that the sizes of the classes do not matter.
-    in_toxic, in_clean = F.col("t") / n_toxic, F.col("c") / n_clean
-    rows = (stems.where((F.col("t") >= 3) & (in_toxic > 4 * in_clean))
-            .orderBy(F.desc(in_toxic - in_clean), "stem").limit(MAX_TERMS).collect())
+    # Rates within each class, so that the sizes of the classes do not matter. Of an impure stem, a longer and purer one is taken.
+    rows = (stems.where((F.col("t") >= 3) & (F.col("t") / n_toxic > 4 * F.col("c") / n_clean) & (_surprise(share) >= chance))
+            .where(~F.col("is_open") | (F.col("c") <= 0.01 * F.col("t")))
+            .withColumn("weight", odds).where(F.col("weight") >= TELLING).collect())
     learned: dict[str, tuple[bool, float]] = {}
-    for r in sorted(rows, key=lambda r: len(r["stem"])):
-        weight = _log_odds(r["t"], r["c"], n_toxic, n_clean)
-        is_open = r["n_words"] >= 3
-        if _surprise(r["t"], r["c"], share) < chance or weight < 2.5 or (is_open and r["c"] > 0.01 * r["t"]):
-            continue  # of an impure stem, a longer and purer one is taken
+    for r in sorted(rows, key=lambda r: (len(r["stem"]), r["stem"])):
         term = next((r["low"][:k] for k in range(min(len(r["low"]), len(r["high"])), 0, -1) if r["low"][:k] == r["high"][:k]))
-        if not any(learned.get(term[:k], (False,))[0] for k in range(MIN_TERM, len(term))):
-            learned[term] = (is_open, min(MAX_WEIGHT, weight))
+        if not any(learned.get(term[:k], (False,))[0] for k in range(MIN_STEM, len(term))):
+            learned[term] = (r["is_open"], min(MAX_WEIGHT, r["weight"]))
     terms = seeds | learned
     model = ToxicityModel(prior, terms)
-    near = vocabulary.mapInPandas(_one_edit_away({t: v[0] for t, v in terms.items()}), "word string, t long, c long").collect()
-    model.exempt = frozenset(r["word"] for r in near if r["c"] >= 1 and _log_odds(r["t"], r["c"], n_toxic, n_clean) < 2.5)
+    ordinary = vocabulary.where((F.col("c") >= 1) & (odds < TELLING)).select("word")
+    near = ordinary.mapInPandas(_one_edit_away({t: v[0] for t, v in terms.items()}), "word string").collect()
+    model.exempt = frozenset(r["word"] for r in near)
     sample.unpersist()
     vocabulary.unpersist()
     return model
