@@ -87,9 +87,10 @@ def _plan(schedule: DataFrame, block_rows: int) -> DataFrame:
     return sized_lookup(schedule.groupBy("mix_source", "n_documents").agg((F.count(F.lit(1)) * block_rows).alias("n_rows")))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
+def _keyed(docs: DataFrame, *also: str) -> DataFrame:
+    """Add the source as text and a hash of the id, and of the columns ``also``, that orders a source's documents."""
     source = F.coalesce(F.col("source").cast("string"), F.lit("\0null"))
-    return docs.withColumn("mix_source", source).withColumn("mix_key", F.xxhash64("doc_id").bitwiseAND(F.lit(2**63 - 1)))
+    return docs.withColumn("mix_source", source).withColumn("mix_key", F.xxhash64("doc_id", *also).bitwiseAND(F.lit(2**63 - 1)))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 1) -> DataFrame:
@@ -116,12 +117,13 @@ def repeat_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """``docs`` with each document as often as the mix holds it, so that the table has the target proportions.
 
     The last round of a source takes its first documents by hash; one cut-off hash per source tells which,
-    so texts are not shuffled."""
-    rows = cut_lineage(_keyed(docs.select("doc_id", "source")))
+    so texts are not shuffled. The hash takes in the text, which tells documents without an id apart; rows that
+    are equal in id and text take the last round together."""
+    rows = cut_lineage(_keyed(docs.select("doc_id", "source", "text"), "text").drop("text"))
     plan = _plan(_schedule(rows.groupBy("mix_source").count(), None, 1), 1)
     last = (number_rows(rows, "mix_source", "mix_key", "number").join(plan, "mix_source").where("number < n_rows % n_documents")
             .groupBy("mix_source").agg(F.max("mix_key").alias("last_key")))
     turns = F.expr("CAST(n_rows div n_documents AS INT) + IF(mix_key <= last_key, 1, 0)")
-    return (_keyed(docs).join(plan, "mix_source").join(sized_lookup(last), "mix_source", "left")
+    return (_keyed(docs, "text").join(plan, "mix_source").join(sized_lookup(last), "mix_source", "left")
             .withColumn("last_key", F.coalesce("last_key", F.lit(-1)))
             .select(*docs.columns, F.explode(F.array_repeat(F.lit(0), turns)).alias("__turn")).drop("__turn"))

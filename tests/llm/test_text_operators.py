@@ -6,7 +6,9 @@ import json
 import random
 import re
 from collections import Counter
+from math import comb
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from stresslab.llm import (credentials, decontamination, mixing, near_duplicates
 from stresslab.llm.shingles import shingle_set
 
 DOCS = "doc_id long, text string, lang string, source string, shard string"
+URLS = "host string, path string, rule string, ruled string"
 
 
 def _prose(rng: random.Random, n: int) -> list[str]:
@@ -77,6 +80,14 @@ def test_toxicity_learns_terms_and_spares_quotations(spark):
     assert toxicity.score_toxicity(_empty(spark), toxicity.fit_toxicity(_empty(spark), _empty(spark, "doc_id long, toxic int"))).count() == 0
 
 
+def test_short_and_very_long_words_become_terms(spark):
+    rng = random.Random(6)
+    long = "q" * 30 + "z" * 30
+    rows = [(i, " ".join(_prose(rng, 40) + (["욕설", long] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert {"욕설", long} <= set(toxicity.fit_toxicity(table, table).terms)
+
+
 def test_toxicity_learns_terms_from_balanced_classes(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(_prose(rng, 40) + ["grumble"] * (i % 2)), i % 2) for i in range(400)]
@@ -192,6 +203,25 @@ def test_shards_are_even_gapless_and_complete(spark, docs):
     assert sharding.shuffle_into_shards(_empty(spark)).count() == 0
 
 
+def test_shard_counts_follow_the_law_at_any_size():
+    huge = sharding.communication_matrix([1_500_000_000, 500_000_000, 700_000_000], 3, 4)
+    assert huge.sum(1).tolist() == [1_500_000_000, 500_000_000, 700_000_000] and huge.sum(0).tolist() == [900_000_000] * 3
+    assert len(set(huge[0].tolist())) == 3  # a random split, not an even one
+    rng = np.random.default_rng(1)
+    for good, bad, draws in ((6, 4, 5), (3, 9, 11), (40, 2, 20)):
+        found = Counter(sharding.hypergeometric(rng, good, bad, draws) for _ in range(20_000))
+        for k in range(min(good, draws) + 1):
+            chance = comb(good, k) * comb(bad, draws - k) / comb(good + bad, draws)
+            assert abs(found[k] / 20_000 - chance) < 0.015
+
+
+def test_last_round_tells_documents_without_id_apart(spark):
+    rows = [(None, f"text {i}", "few") for i in range(50)] + [(i, f"other {i}", "many") for i in range(3_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned = Counter(r["source"] for r in mixing.mix_sources(table).collect())
+    assert Counter(r["source"] for r in mixing.repeat_to_weights(spark, table, "").collect()) == planned
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     schemas = {"find": {"properties": {"q": {"type": "string"}, "n": {"type": "integer"}}, "required": ["q"]}}
 
@@ -235,19 +265,27 @@ def test_url_rules_and_templates(spark):
         ("h.net", "", None, None)]
     labelled = [("h.com", f"/bad/{i}", "r", "block") for i in range(20)] + [("h.com", f"/good/{i}", "r", "allow") for i in range(20)] + \
                [("h.com", "/bad/x9", None, None), ("h.com", "/good/x9", None, None)]
-    templated = url_filter.path_templates(spark.createDataFrame(labelled, "host string, path string, rule string, ruled string"))
-    shares = {r["t4"]: r["blocked_share"] for r in url_filter.template_shares(templated).collect()}
-    assert shares["/bad/*"] > 0.5 > shares["/good/*"]
+    judged = url_filter.judge_urls(spark.createDataFrame(labelled, URLS)).collect()
+    assert {r["path"]: r["verdict"] for r in judged if r["ruled"] is None} == {"/bad/x9": "block", "/good/x9": "allow"}
 
 
 def test_deep_and_crowded_sections_stay_apart(spark):
     sections = {"/a/b/c/d/bad": "block", "/a/b/c/d/good": "allow", "/bad": "block", "/good": "allow"}
     rows = [("h.com", f"{s}/{i}", "r", ruled) for s, ruled in sections.items() for i in range(20)]
     rows += [("h.com", "/" + "abcdefgh"[i // 8] * 2 + "abcdefgh"[i % 8], None, None) for i in range(60)]
-    templated = url_filter.path_templates(spark.createDataFrame(rows, "host string, path string, rule string, ruled string"))
-    last = url_filter.template_levels(templated)[-1]
-    shares = {r[last]: r["blocked_share"] for r in url_filter.template_shares(templated).collect()}
-    assert shares["/a/b/c/d/bad/*"] > 0.5 > shares["/a/b/c/d/good/*"] and shares["/bad/*"] > 0.5 > shares["/good/*"]
+    rows += [("h.com", f"{s}/x0", None, None) for s in sections] + [("other.net", "/bad/1", None, None), ("other.net", "/" + "x/" * 500, None, None)]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, URLS)).collect()
+    verdicts = {(r["host"], r["path"]): r["verdict"] for r in judged}
+    assert len(judged) == len(rows) and all(verdicts["h.com", f"{s}/x0"] == ruled for s, ruled in sections.items())
+    assert verdicts["other.net", "/bad/1"] == "block"  # by the templates of all hosts together
+
+
+def test_examples_count_once_on_the_way_down(spark):
+    rows = [("big.com", f"/{i}", "r", "allow") for i in range(96)] + [("small.com", "/a/b/c/1", "r", "block")] * 4 + [("small.com", "/a/b/c/x2", None, None)]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, URLS)).where("ruled IS NULL").first()
+    assert judged["blocked_share"] == pytest.approx((4 + 5 * 5 / 102) / 9) and judged["verdict"] == "allow"
+    empty = url_filter.judge_urls(_empty(spark, URLS))
+    assert empty.count() == 0
 
 
 def test_credentials_match_python_and_link_parts(spark, docs):
