@@ -32,6 +32,12 @@ def roc_auc(df: DataFrame, label: str, score: str, group_cols: list[str] | None
     counts = df.filter(F.col(score).isNotNull()).groupBy(*group_cols, score).agg(
         F.sum(y).alias("__pos"), F.sum(1 - y).alias("__neg")
     )
+    return auc_of_counts(counts, score, group_cols, logloss_eps, with_logloss)
+
+
+def auc_of_counts(counts: DataFrame, score: str, group_cols: list[str], logloss_eps: float | None = None,
+                  with_logloss: bool = False) -> DataFrame:
+    """:func:`roc_auc` from one row per group and distinct score, with its rows of label 1 in ``__pos`` and of 0 in ``__neg``."""
     cum = cumulative_before(counts, score, ["__neg"], group_cols)
     term = F.col("__pos").cast(EXACT) * (2 * F.col("before___neg") + F.col("__neg")).cast(EXACT)
     aggs = [
