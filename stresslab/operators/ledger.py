@@ -2,7 +2,7 @@
 
 Ledger rules: a row is quarantined with the first reason that applies
 (``no_customer``, ``bad_amount``, ``other_channel``); re-delivered copies share a
-``txn_id`` and count once. Period k is the k-th calendar month before the
+``txn_id`` and count once. Period k is the k-th month before the
 snapshot date (m1 newest). Late arrival does not matter.
 
 Scale notes: the dedupe shuffles on ``txn_id`` (uniform), and the rollup's
@@ -13,6 +13,7 @@ owns a large share of the rows is spread over many tasks before its final merge.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
@@ -89,17 +90,28 @@ def quarantine_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
+def months_before(date: dt.date, months: int) -> dt.date:
+    """The same day some months earlier, or the last day of that month where it is shorter."""
+    year, month = divmod(date.year * 12 + date.month - 1 - months, 12)
+    return dt.date(year, month + 1, min(date.day, calendar.monthrange(year, month + 1)[1]))
+
+
 def period_index(ts: str | Column, snapshot_date: dt.date = layout.SNAPSHOT_DATE) -> Column:
-    """k for the k-th calendar month before the snapshot month (1..6), else NULL."""
+    """k where the time lies in the k-th month back from the snapshot date (1..6), else NULL.
+
+    On the first of a month these are calendar months; on another day they run from that day to that day."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    k = (F.lit(snapshot_date.year * 12 + snapshot_date.month) - (F.year(ts) * 12 + F.month(ts))).cast("int")
+    k = F.lit(snapshot_date.year * 12 + snapshot_date.month) - (F.year(ts) * 12 + F.month(ts))
+    if snapshot_date.day > 1:
+        turns = F.least(F.lit(snapshot_date.day), F.dayofmonth(F.last_day(ts)))
+        k = k + (F.dayofmonth(ts) < turns).cast("int")
+    k = k.cast("int")
     return F.when(k.between(1, len(layout.PERIODS)), k)
 
 
 def period_bounds(snapshot_date: dt.date = layout.SNAPSHOT_DATE) -> tuple[dt.date, dt.date]:
-    """First day of the oldest period and first day of the snapshot month."""
-    months = snapshot_date.year * 12 + snapshot_date.month - 1 - len(layout.PERIODS)
-    return dt.date(months // 12, months % 12 + 1, 1), dt.date(snapshot_date.year, snapshot_date.month, 1)
+    """First day of the oldest period, and the snapshot date, on which the newest has ended."""
+    return months_before(snapshot_date, len(layout.PERIODS)), snapshot_date
 
 
 def in_periods(c: str, snapshot_date: dt.date = layout.SNAPSHOT_DATE, wall_clock: bool = False) -> Column:

@@ -52,12 +52,17 @@ def changed_cells(published: DataFrame, current: DataFrame) -> DataFrame:
             .select(layout.ID, F.expr(f"inline(filter(array({pairs}), {differs}))")))
 
 
+def known_snapshots(spark: SparkSession, data_dir: str, known_before: dt.datetime,
+                    snapshot_date: dt.date = layout.SNAPSHOT_DATE) -> DataFrame:
+    """The snapshots of all customers, built only from rows that had reached the feed before ``known_before``."""
+    return L.build_snapshots(stored(spark, data_dir, "customer_profiles"),
+                             stored(spark, data_dir, "txn_ledger").where(arrived("ingested_at", known_before)),
+                             stored(spark, data_dir, "daily_balances").where(arrived("recorded_at", known_before)), snapshot_date)
+
+
 def publish_snapshots_job(spark: SparkSession, data_dir: str, table_path: str, known_before: dt.datetime = PUBLISHED_AT) -> str:
     """Build the snapshots of all customers from what had arrived by ``known_before``, as the table's first version."""
-    snapshots = L.build_snapshots(stored(spark, data_dir, "customer_profiles"),
-                                  stored(spark, data_dir, "txn_ledger").where(arrived("ingested_at", known_before)),
-                                  stored(spark, data_dir, "daily_balances").where(arrived("recorded_at", known_before)))
-    snapshots.write.parquet(f"{table_path}/v=1")
+    known_snapshots(spark, data_dir, known_before).write.parquet(f"{table_path}/v=1")
     return table_path
 
 

@@ -10,8 +10,9 @@ that share a job's models do not fit them again.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from stresslab.plans.common import kept, snapshots
 from stresslab.plans.features import clean_features
 from stresslab.plans.ledger import built_snapshots
 from stresslab.session import cut_lineage, scratch_path
-from stresslab.sources.sinks import write_json_document, write_json_report, write_score_file
+from stresslab.sources.sinks import write_json_document, write_json_report, write_score_file, write_table
 
 # Model settings: depth, learning rate, round limit, stopping metric and patience,
 # seed, row and feature sampling, and leaf size. Leaf-count limits, leaf L1/L2,
@@ -82,6 +83,13 @@ def encoded_frames(train_part: DataFrame, others: dict[str, DataFrame], categori
     return out, feats + [f"{c}__target" for c in categorical]
 
 
+def vectors(df: DataFrame, feats: list[str]) -> DataFrame:
+    """(ID, y, features) with non-finite numbers zeroed; ``y`` is NULL where there is no label."""
+    y = f"CAST({layout.LABEL} AS DOUBLE)" if layout.LABEL in df.columns else "CAST(NULL AS DOUBLE)"
+    cleaned = df.selectExpr(layout.ID, f"{y} AS y", *[zero_non_finite_sql(c) for c in feats])
+    return cut_lineage(assemble(cleaned, feats, [layout.ID, "y"]))
+
+
 def model_inputs(train_feats: DataFrame, test_feats: DataFrame, encoding: str, validate: bool = True,
                  seed: int = 42) -> dict[str, DataFrame]:
     """Vector frames (ID, features, y) for the training part, validation part and test rows.
@@ -96,12 +104,7 @@ def model_inputs(train_feats: DataFrame, test_feats: DataFrame, encoding: str, v
     else:
         train_part, others = train_feats, {"test": test_feats}
     frames, feats = encoded_frames(train_part, others, layout.CATEGORICAL, encoding, labelled=train_feats)
-    out = {}
-    for k, v in frames.items():
-        y = f"CAST({layout.LABEL} AS DOUBLE)" if layout.LABEL in v.columns else "CAST(NULL AS DOUBLE)"
-        cleaned = v.selectExpr(layout.ID, f"{y} AS y", *[zero_non_finite_sql(c) for c in feats])
-        out[k] = cut_lineage(assemble(cleaned, feats, [layout.ID, "y"]))
-    return out
+    return {k: vectors(v, feats) for k, v in frames.items()}
 
 
 def full_features(spark: SparkSession, data_dir: str, flow_trends: bool) -> tuple[DataFrame, DataFrame]:
@@ -344,22 +347,47 @@ def score_ledger_customers_rounds(spark: SparkSession, data_dir: str) -> DataFra
         [row], "best_iteration int, trees_fitted int, rounds int, valid_auc double, valid_logloss double")
 
 
+@dataclass(frozen=True)
+class SnapshotModel:
+    """Boosted trees with the category encoding they were fitted with; scores any snapshots, equal ones equally."""
+
+    encoding: DataFrame
+    prior: float
+    features: list[str]
+    trees: GBTClassificationModel
+
+    def score(self, table: DataFrame, out: str) -> DataFrame:
+        """(ID, ``out``): the probability of stress of each row of a table of :func:`snapshot_features`."""
+        encoded = P.apply_target_encoding(table, self.encoding, self.prior, layout.CATEGORICAL, out_of_fold=False)
+        return self.trees.transform(vectors(encoded, self.features)).select(layout.ID, probability_of_one().alias(out))
+
+
+def snapshot_features(built: DataFrame) -> DataFrame:
+    """The 467 features of each snapshot, stored: otherwise the planner inlines their expressions into every encoded column."""
+    return cut_lineage(clean_features(build_features(built)))
+
+
+def fit_snapshot_model(table: DataFrame, rounds: int) -> SnapshotModel:
+    """Fit the raw-feed model on the features of all labelled snapshots, for a fixed number of rounds."""
+    encoding, prior = P.fit_target_encoding(table, layout.CATEGORICAL, layout.LABEL)
+    encoding = cut_lineage(encoding)
+    encoded = P.apply_target_encoding(table, encoding, prior, layout.CATEGORICAL, out_of_fold=True).drop(*layout.CATEGORICAL)
+    features = [c for c in encoded.columns if c not in (layout.ID, layout.LABEL)]
+    trees = fit_fixed_rounds(vectors(encoded, features), replace(ENSEMBLE[2], name="ledger", rounds=rounds, patience=None))
+    return SnapshotModel(encoding, prior, features, trees)
+
+
+def ledger_model(spark: SparkSession, data_dir: str) -> SnapshotModel:
+    """The model that scores raw-feed customers, fitted on the labelled snapshots."""
+    return kept(spark, data_dir, "ledger model", lambda: fit_snapshot_model(
+        snapshot_features(snapshots(spark, data_dir)[0]), ledger_rounds(spark, data_dir)["best_iteration"]))
+
+
 def ledger_scoring_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Build snapshots from the raw feed, fit on the labelled snapshots, score every profiled customer."""
-    built_path = f"{out_dir}/built_snapshots"
-    built_snapshots(spark, data_dir).write.parquet(built_path)
-    built = spark.read.parquet(built_path)
-    train, _ = snapshots(spark, data_dir)
-    # Cut here, or the planner inlines the stacked feature expressions into every encoded column.
-    train_f = cut_lineage(clean_features(build_features(train)))
-    built_f = cut_lineage(clean_features(build_features(built)))
-    frames = model_inputs(train_f, built_f, "target", validate=False)
-    rounds = ledger_rounds(spark, data_dir)["best_iteration"]
-    model = fit_fixed_rounds(frames["train"], replace(ENSEMBLE[2], name="ledger", rounds=rounds, patience=None))
-    scores = model.transform(frames["test"]).select(
-        F.col(layout.ID).alias("customer_id"), probability_of_one().alias("stress_probability"))
-    scores.write.parquet(f"{out_dir}/scores")
-    return spark.read.parquet(f"{out_dir}/scores")
+    built = spark.read.parquet(write_table(built_snapshots(spark, data_dir), f"{out_dir}/built_snapshots"))
+    scores = ledger_model(spark, data_dir).score(snapshot_features(built), "stress_probability").withColumnRenamed(layout.ID, "customer_id")
+    return spark.read.parquet(write_table(scores, f"{out_dir}/scores"))
 
 
 def score_ledger_customers(spark: SparkSession, data_dir: str) -> DataFrame:
