@@ -16,6 +16,7 @@ from stresslab import layout
 from stresslab.functions.columns import finite_or_null, is_missing_or_non_finite, zero_non_finite
 from stresslab.functions.trend import q
 from stresslab.operators.ranking import BROADCAST_ROWS, cumulative_before, hash_order
+from stresslab.session import cut_lineage
 
 UNKNOWN = "Unknown"
 # A decimal numeral: optional sign, digits with an optional decimal point, optional exponent.
@@ -307,6 +308,9 @@ def stratified_split(df: DataFrame, label: str, id_col: str = layout.ID, valid_s
     return df.withColumn("split", split_column(label, cutoffs, id_col, seed))
 
 
+LOOKUP_BYTES = 64 << 20  # encodings up to this size are sent to every executor
+
+
 def _fold(id_col: str, seed: int, folds: int) -> Column:
     return F.pmod(hash_order(id_col, seed + 1), F.lit(folds)).cast("int")
 
@@ -340,11 +344,13 @@ def fit_target_encoding(train: DataFrame, cols: list[str], label: str, id_col: s
 def apply_target_encoding(df: DataFrame, table: DataFrame, prior: float, cols: list[str], out_of_fold: bool,
                           id_col: str = layout.ID, folds: int = 5, seed: int = 42, fill: str = UNKNOWN,
                           suffix: str = "__target") -> DataFrame:
-    """Adds ``{column}{suffix}`` for each column with one broadcast lookup per column (no shuffle of ``df``).
+    """Adds ``{column}{suffix}`` for each column with one lookup per column.
 
+    Lookups up to ``LOOKUP_BYTES`` in total are broadcast, so ``df`` is not shuffled; larger ones are joined by level.
     Training rows (``out_of_fold``) use the statistics of the other folds; levels
     never seen in training get the prior.
     """
+    size = table.agg(F.sum(F.coalesce(F.octet_length("level"), F.lit(0)) + 32)).first()[0] or 0
     out = df.withColumn("__fold", _fold(id_col, seed, folds)) if out_of_fold else df
     for c in cols:
         lookup = table.filter(F.col("column_name") == F.lit(c))
@@ -356,7 +362,7 @@ def apply_target_encoding(df: DataFrame, table: DataFrame, prior: float, cols: l
             lookup = lookup.filter(F.col("fold") == 0).select(F.col("level").alias("__lvl"), F.col("full").alias("__enc"))
             keys = [F.coalesce(F.col(c), F.lit(fill)) == F.col("__lvl")]
         cond = keys[0] if len(keys) == 1 else keys[0] & keys[1]
-        out = out.join(F.broadcast(lookup), cond, "left")
+        out = out.join(F.broadcast(lookup) if size <= LOOKUP_BYTES else lookup, cond, "left")
         out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col("__enc"), F.lit(float(prior))))
         out = out.drop("__lvl", "__enc", "__fold_r")
     return out.drop("__fold") if out_of_fold else out
@@ -368,6 +374,7 @@ def target_encode(train: DataFrame, apply_to: DataFrame | None, cols: list[str],
     """Long form (id, part, column_name, level, encoded): 'train' rows out of fold, 'apply' rows with
     full-train statistics."""
     table, prior = fit_target_encoding(train, cols, label, id_col, folds, smoothing, seed, fill)
+    table = cut_lineage(table)
 
     def long(df: DataFrame, part: str, oof: bool) -> DataFrame:
         enc = apply_target_encoding(df.select(id_col, *cols), table, prior, cols, oof, id_col, folds, seed, fill)
