@@ -36,3 +36,12 @@ def test_ensemble_and_raw_feed_scores(spark, sf001, few_rounds):
     profiled = spark.read.parquet(f"{sf001}/customer_profiles.parquet").count()
     assert len({r["customer_id"] for r in customers}) == len(customers) == profiled
     assert all(0 <= r["stress_probability"] <= 1 for r in customers)
+
+
+def test_learning_curve_fits_only_its_own_model(spark, sf001, few_rounds, monkeypatch):
+    fitted = []
+    fit = scoring.fit_boosted
+    monkeypatch.setattr(scoring, "fit_boosted", lambda train, config, *rest, **named: fitted.append(config.name) or fit(train, config, *rest, **named))
+    curve = scoring.boosting_learning_curve(spark, sf001).collect()
+    assert fitted == ["m3"]
+    assert [r["iteration"] for r in curve] == list(range(len(curve))) and all(r["train_logloss"] > 0 for r in curve)
