@@ -38,10 +38,28 @@ def test_ensemble_and_raw_feed_scores(spark, sf001, few_rounds):
     assert all(0 <= r["stress_probability"] <= 1 for r in customers)
 
 
-def test_learning_curve_fits_only_its_own_model(spark, sf001, few_rounds, monkeypatch):
-    fitted = []
-    fit = scoring.fit_boosted
-    monkeypatch.setattr(scoring, "fit_boosted", lambda train, config, *rest, **named: fitted.append(config.name) or fit(train, config, *rest, **named))
+@pytest.fixture
+def fitted(monkeypatch):
+    """Names of the models in the order of their fits."""
+    names, fit = [], scoring.fit_boosted
+    monkeypatch.setattr(scoring, "fit_boosted", lambda train, config, *rest, **named: names.append(config.name) or fit(train, config, *rest, **named))
+    return names
+
+
+def test_learning_curve_fits_only_its_own_model(spark, sf001, few_rounds, fitted):
     curve = scoring.boosting_learning_curve(spark, sf001).collect()
     assert fitted == ["m3"]
     assert [r["iteration"] for r in curve] == list(range(len(curve))) and all(r["train_logloss"] > 0 for r in curve)
+
+
+def test_scores_of_one_model_fit_only_that_model(spark, sf001, few_rounds, fitted, monkeypatch):
+    monkeypatch.setattr(scoring, "FULL", [(replace(c, max_depth=3, rounds=3, patience=2, min_rows_per_leaf=1), e) for c, e in scoring.FULL])
+    first = scoring.boosted_early_stop_scores(spark, sf001).collect()
+    assert fitted == ["model_1"]
+    tests = spark.read.parquet(f"{sf001}/test_snapshots.parquet").count()
+    assert len({r["ID"] for r in first}) == len(first) == tests
+    assert all(0 <= r["probability"] <= 1 and 1 <= r["trees"] <= 3 for r in first)
+    scoring.boosted_sampled_scores(spark, sf001)
+    assert fitted == ["model_1", "model_2"]
+    blended = scoring.score_full_stack(spark, sf001)
+    assert blended.count() == tests and fitted == ["model_1", "model_2"]
