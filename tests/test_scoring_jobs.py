@@ -54,12 +54,10 @@ def test_learning_curve_fits_only_its_own_model(spark, sf001, few_rounds, fitted
 
 def test_scores_of_one_model_fit_only_that_model(spark, sf001, few_rounds, fitted, monkeypatch):
     monkeypatch.setattr(scoring, "FULL", [(replace(c, max_depth=3, rounds=3, patience=2, min_rows_per_leaf=1), e) for c, e in scoring.FULL])
-    first = scoring.boosted_early_stop_scores(spark, sf001).collect()
-    assert fitted == ["model_1"]
     tests = spark.read.parquet(f"{sf001}/test_snapshots.parquet").count()
-    assert len({r["ID"] for r in first}) == len(first) == tests
-    assert all(0 <= r["probability"] <= 1 and 1 <= r["trees"] <= 3 for r in first)
-    scoring.boosted_sampled_scores(spark, sf001)
-    assert fitted == ["model_1", "model_2"]
-    blended = scoring.score_full_stack(spark, sf001)
-    assert blended.count() == tests and fitted == ["model_1", "model_2"]
+    for query, names in ((scoring.boosted_sampled_scores, ["model_2"]), (scoring.boosted_early_stop_scores, ["model_2", "model_1"])):
+        scores = query(spark, sf001).collect()
+        assert fitted == names
+        assert len({r["ID"] for r in scores}) == len(scores) == tests
+        assert all(0 <= r["probability"] <= 1 and 1 <= r["trees"] <= 3 for r in scores)
+    assert scoring.score_full_stack(spark, sf001).count() == tests and len(fitted) == 2
