@@ -10,10 +10,13 @@ from stresslab.streaming.ledger_rollup import LEDGER_SCHEMA, current_rollup, rep
 
 
 def streaming_ledger_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the ledger into a fresh rollup table and return its final version."""
+    """Stream the ledger into a fresh rollup table and return its final version.
+
+    Every batch rebuilds the months that it touches, so a chunk is taken as one batch, however many files it has."""
     root = scratch_path(spark, "ledger-stream")
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(table_path(data_dir, "txn_ledger"))
-    replay_as_files(ledger, f"{root}/feed", chunks=4)
-    query = start_rollup(spark, f"{root}/feed/*", f"{root}/out", f"{root}/checkpoint")
+    chunks = replay_as_files(ledger, f"{root}/feed", chunks=4)
+    files = max(len(spark.read.schema(LEDGER_SCHEMA).parquet(chunk).inputFiles()) for chunk in chunks)
+    query = start_rollup(spark, f"{root}/feed/*", f"{root}/out", f"{root}/checkpoint", files_per_batch=files)
     query.awaitTermination()
     return current_rollup(spark, f"{root}/out")

@@ -7,6 +7,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from stresslab import layout
+from stresslab.plans import streaming
 from stresslab.plans.ledger import monthly_channel_rollup
 from stresslab.streaming.ledger_rollup import LEDGER_SCHEMA, current_rollup, replay_as_files, start_rollup
 
@@ -56,3 +58,16 @@ def test_files_in_any_order(spark, sf001):
             spark.read.parquet(chunks[i]).write.parquet(os.path.join(feed, f"{len(os.listdir(feed)) if os.path.isdir(feed) else 0}-{i}"))
         start_rollup(spark, os.path.join(feed, "*"), out, ckpt).awaitTermination()
     assert _rows(current_rollup(spark, out)) == _rows(monthly_channel_rollup(spark, sf001))
+
+
+def test_a_chunk_of_many_files_is_one_batch(spark, tmp_path, monkeypatch):
+    """A ledger stored in more files must not have the months rebuilt more often."""
+    rows = spark.range(240).selectExpr(
+        "id AS txn_id", "concat('C', id % 7) AS customer_id", f"'{layout.CHANNEL_NAMES[0]}' AS channel", "CAST(id + 1 AS DOUBLE) AS amount", "id % 5 AS counterparty_id",
+        "CAST(timestampadd(HOUR, id * 12, TIMESTAMP_NTZ '2026-02-01 00:00:00') AS TIMESTAMP_NTZ) AS txn_ts",
+        "CAST(timestampadd(HOUR, id * 12, TIMESTAMP_NTZ '2026-02-02 00:00:00') AS TIMESTAMP_NTZ) AS ingested_at", "CAST(NULL AS STRING) AS memo")
+    rows.repartition(3).write.parquet(str(tmp_path / "txn_ledger.parquet"))
+    monkeypatch.setattr(streaming, "scratch_path", lambda *_: str(tmp_path / "run"))
+    found = streaming.streaming_ledger_rollup(spark, str(tmp_path))
+    assert len(list((tmp_path / "run/out/accepted").glob("batch=*"))) <= 4
+    assert _rows(found) == _rows(monthly_channel_rollup(spark, str(tmp_path))) != []
