@@ -164,8 +164,8 @@ def monthly_channel_rollup(ledger: DataFrame, snapshot_date: dt.date = layout.SN
 def behaviour_cells(rollup: DataFrame) -> DataFrame:
     """One wide row per customer of the rollup with the 168 period-channel columns.
 
-    A conditional aggregate per cell (at most 42 rollup rows per customer), so this
-    is one shuffle on customer_id with map-side partial aggregation. A missing
+    A conditional aggregate per cell. The rollup's narrow rows, at most 42 per customer, are brought
+    together first; partial aggregates would each carry all 168 cells through the shuffle. A missing
     rollup row gives 0 for count, total and counterparties and NULL for the largest amount.
     """
     aggs = []
@@ -180,7 +180,7 @@ def behaviour_cells(rollup: DataFrame) -> DataFrame:
                 elif measure == "total_value":
                     agg = f"coalesce({agg}, 0D)"
                 aggs.append(F.expr(agg).alias(name))
-    return rollup.groupBy("customer_id").agg(*aggs)
+    return rollup.repartition("customer_id").groupBy("customer_id").agg(*aggs)
 
 
 def restated_balances(balances: DataFrame) -> DataFrame:
@@ -206,9 +206,11 @@ def merge_balances(current: DataFrame, updates: DataFrame) -> DataFrame:
 def daily_average_balance(balances: DataFrame, snapshot_date: dt.date = layout.SNAPSHOT_DATE) -> DataFrame:
     """Mean non-NULL current balance per customer and period, as ``m{k}_daily_avg_bal``.
 
-    Customers without any non-NULL current balance in the six periods are left out.
+    Customers without any non-NULL current balance in the six periods are left out. The balance rows are
+    shuffled once, by customer, which serves both the restatements and the means.
     """
-    current = restated_balances(balances.filter(in_periods("balance_date", snapshot_date)))
+    rows = balances.filter(in_periods("balance_date", snapshot_date)).select("customer_id", "balance_date", "recorded_at", "balance")
+    current = restated_balances(rows.repartition("customer_id"))
     current = current.withColumn("month_idx", period_index("balance_date", snapshot_date))
     current = current.filter(F.col("month_idx").isNotNull() & F.col("balance").isNotNull())
     aggs = [F.avg(F.when(F.col("month_idx") == k, F.col("balance"))).alias(f"m{k}_daily_avg_bal") for k in layout.PERIODS]
